@@ -113,6 +113,14 @@ def parse_feed_messages(feed: DataFrame) -> DataFrame:
     )
 
 
+def parse_feed_messages_with_authors(feed: DataFrame) -> DataFrame:
+    """Accepted posts with the author fields as well (``author_id``, ``author_handle``)."""
+    return extract_posts(classify(feed)).select(
+        "seq_no", "channel", "received_at", "post_id", "text", "lang", "lon", "lat", "created_at", "author_id",
+        "author_handle",
+    )
+
+
 def quarantine_feed_rejects(feed: DataFrame) -> DataFrame:
     """Every rejected message, unchanged, with the reason it could not be read as a post."""
     return classify(feed).where(F.col("reason").isNotNull()).select(

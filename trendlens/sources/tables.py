@@ -80,6 +80,13 @@ def load_topics(topic_keywords: DataFrame, topics: DataFrame | None = None) -> l
     return sorted(out, key=lambda x: (x.display_order, x.topic))
 
 
+def load_display_topics(topics: DataFrame) -> list[Topic]:
+    """Topics with display names only (no keywords), in display order."""
+    rows = collect_bounded(topics.select("topic", "display_name", "display_order"), MAX_TOPIC_KEYWORDS, "topics")
+    return sorted((Topic(r["topic"], r["display_name"], r["display_order"], ()) for r in rows),
+                  key=lambda t: (t.display_order, t.topic))
+
+
 @dataclass(frozen=True)
 class ScoringRules:
     """Modifier words of the sentiment scorer: boosters/dampeners add, negators multiply."""
