@@ -29,3 +29,13 @@ def merge_feed_into_posts(spark: SparkSession, tables_dir: str, target: str | No
     merged = A.merge_versions(read_table(spark, tables_dir, "posts"), versions)
     merged.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference query (DuckDB) stating what latest_post_versions returns.
+
+LATEST_VERSIONS_SQL = """SELECT post_id, created_at, author_id, author_handle, text, lang, lon, lat, ingested_at,
+       versions
+FROM (SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY ingested_at DESC) AS r,
+             count(DISTINCT ingested_at) OVER (PARTITION BY post_id) AS versions FROM posts)
+WHERE r = 1"""

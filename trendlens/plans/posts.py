@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trendlens.operators import filters
 from trendlens.operators import lines as L
 from trendlens.plans import common
+from trendlens.plans.sql_fragments import line_tokens_cte, post_lines_cte, spark_lower
 from trendlens.sources.tables import read_table
 
 
@@ -35,3 +36,27 @@ def split_post_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tokenize_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every token of every lowercased line: ``post_id, ingested_at, line_no, token_no, token``."""
     return L.tokenize_lines(split_post_lines(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference queries (DuckDB) stating what the jobs above return.
+
+ENGLISH_POSTS_SQL = "SELECT * FROM posts WHERE lang = 'en'"
+
+BOUNDING_BOX_POSTS_SQL = """SELECT * FROM posts
+WHERE lon IS NOT NULL AND lat IS NOT NULL AND lon BETWEEN -130 AND 100 AND lat BETWEEN -20 AND 50"""
+
+POST_LINES_SQL = f"""WITH {post_lines_cte("post_id, ingested_at")}
+SELECT post_id, ingested_at, line_no, line FROM post_lines"""
+
+LINE_TOKENS_SQL = f"""WITH {post_lines_cte("post_id, ingested_at")},
+{line_tokens_cte("post_id, ingested_at")}
+SELECT post_id, ingested_at, line_no, token_no, token FROM line_tokens"""
+
+# Whole-word mention of a 'trends' term in the lowercased text: the term is neither preceded nor
+# followed by a Unicode letter, decimal digit or underscore.
+TRACKED_TERM_POSTS_SQL = rf"""WITH terms AS (
+  SELECT '(^|[^\p{{L}}\p{{Nd}}_])(' || string_agg(regexp_replace(tag, '([^\w])', '\\\1', 'g'), '|') ||
+         ')($|[^\p{{L}}\p{{Nd}}_])' AS pattern
+  FROM watch_tags WHERE watch_set = 'trends')
+SELECT posts.* FROM posts, terms WHERE text IS NOT NULL AND regexp_matches({spark_lower('text')}, terms.pattern)"""

@@ -130,3 +130,96 @@ def snapshot_retention(spark: SparkSession, tables_dir: str, keep: int = 3) -> D
     decisions = S.snapshot_retention(lines, keep)
     S.retained_lines(lines, decisions).write.mode("overwrite").parquet(new_work_path(spark, "retained-snapshots"))
     return decisions
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference queries (DuckDB) stating what the jobs above return.
+
+# Good lines of every stored snapshot: one trailing CR dropped, key before the first tab, count an
+# optionally signed run of digits (white space around it allowed) that fits in BIGINT.
+_PARSED = r"""parsed AS (
+  SELECT run_id, job, batch_id, written_at, committed, line_no,
+         split_part(body, chr(9), 1) AS key,
+         CASE WHEN regexp_matches(cnt, '^[+-]?[0-9]+$') THEN TRY_CAST(cnt AS BIGINT) END AS n,
+         strpos(body, chr(9)) > 0 AS has_tab
+  FROM (SELECT *, regexp_replace(substr(body, strpos(body, chr(9)) + 1), '^\s+|\s+$', '', 'g') AS cnt
+        FROM (SELECT *, regexp_replace(line, '\r$', '') AS body FROM snapshot_lines))),
+good AS (SELECT * FROM parsed WHERE has_tab AND n IS NOT NULL),
+current AS (
+  SELECT job, run_id, batch_id FROM (
+    SELECT DISTINCT job, run_id, batch_id, written_at,
+           row_number() OVER (PARTITION BY job ORDER BY written_at DESC, run_id DESC, batch_id DESC) AS r
+    FROM snapshot_lines WHERE committed) WHERE r = 1)"""
+
+PARSED_SNAPSHOT_SQL = f"""WITH {_PARSED}
+SELECT run_id, job, batch_id, line_no, key, n FROM good"""
+
+CURRENT_SNAPSHOT_SQL = f"""WITH {_PARSED}
+SELECT g.job, g.run_id, g.batch_id, g.line_no, g.key, g.n FROM good g JOIN current c USING (job, run_id, batch_id)"""
+
+TREND_CHART_SQL = f"""WITH {_PARSED}
+SELECT CAST(row_number() OVER (ORDER BY g.line_no DESC) - 1 AS INTEGER) AS position, g.key AS tag, g.n
+FROM good g JOIN current c USING (job, run_id, batch_id) WHERE g.job = 'trends'"""
+
+# Topic display name: first topic id (display order, last topic excluded) contained in the key,
+# else the last topic's name.
+_NAMED = """named AS (
+  SELECT g.*, coalesce(
+           (SELECT t.display_name FROM topics t
+            WHERE t.display_order < (SELECT max(display_order) FROM topics) AND contains(g.key, t.topic)
+            ORDER BY t.display_order LIMIT 1),
+           (SELECT display_name FROM topics ORDER BY display_order DESC LIMIT 1)) AS topic
+  FROM good g WHERE g.job = 'teams')"""
+
+NAMED_SNAPSHOT_TOPICS_SQL = f"""WITH {_PARSED}, {_NAMED}
+SELECT run_id, batch_id, line_no, key, n, topic FROM named"""
+
+_PIVOT = """labelled AS (
+  SELECT *, CASE WHEN suffix(key, 'Positive') THEN 'positive' WHEN suffix(key, 'Neutral') THEN 'neutral'
+                 WHEN suffix(key, 'Negative') THEN 'negative' END AS label FROM named),
+latest_label AS (
+  SELECT run_id, batch_id, topic, label, arg_max(n, line_no) AS n FROM labelled WHERE label IS NOT NULL
+  GROUP BY ALL),
+batches AS (SELECT run_id, batch_id, max(written_at) AS written_at FROM snapshot_lines
+            WHERE job = 'teams' AND committed GROUP BY ALL),
+pivoted AS (
+  SELECT b.run_id, b.batch_id, b.written_at, t.display_name AS topic,
+         coalesce(max(CASE WHEN l.label = 'positive' THEN l.n END), 0) AS positive,
+         coalesce(max(CASE WHEN l.label = 'neutral' THEN l.n END), 0) AS neutral,
+         coalesce(max(CASE WHEN l.label = 'negative' THEN l.n END), 0) AS negative
+  FROM batches b CROSS JOIN topics t
+  LEFT JOIN latest_label l ON l.run_id = b.run_id AND l.batch_id = b.batch_id AND l.topic = t.display_name
+  GROUP BY ALL)"""
+
+PIVOT_SNAPSHOT_SQL = f"""WITH {_PARSED}, {_NAMED}, {_PIVOT}
+SELECT run_id, batch_id, topic, positive, neutral, negative FROM pivoted"""
+
+_REPORT_COLUMNS = """positive, neutral, negative, positive + neutral + negative AS total, positive - negative AS net,
+       CASE WHEN positive + neutral + negative = 0 THEN 0.0
+            ELSE (positive - negative) / (positive + neutral + negative) END AS avg_sentiment"""
+
+REPORT_HISTORY_SQL = f"""WITH {_PARSED}, {_NAMED}, {_PIVOT}
+SELECT run_id, batch_id, written_at, topic, {_REPORT_COLUMNS} FROM pivoted"""
+
+CURRENT_REPORT_SQL = f"""WITH {_PARSED}, {_NAMED}, {_PIVOT},
+current_pivoted AS (SELECT pv.* FROM pivoted pv JOIN current c
+                  ON c.job = 'teams' AND c.run_id = pv.run_id AND c.batch_id = pv.batch_id),
+filled AS (SELECT t.display_name AS topic, coalesce(p.positive, 0) AS positive, coalesce(p.neutral, 0) AS neutral,
+                  coalesce(p.negative, 0) AS negative
+           FROM topics t LEFT JOIN current_pivoted p ON p.topic = t.display_name)
+SELECT topic, {_REPORT_COLUMNS} FROM filled"""
+
+RETENTION_SQL = """WITH batches AS (
+  SELECT run_id, job, batch_id, bool_and(committed) AS committed FROM snapshot_lines GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id, committed ORDER BY batch_id DESC) AS r,
+         max(CASE WHEN committed THEN batch_id END) OVER (PARTITION BY run_id) AS newest FROM batches),
+current AS (
+  SELECT job, run_id, batch_id FROM (
+    SELECT DISTINCT job, run_id, batch_id, written_at,
+           row_number() OVER (PARTITION BY job ORDER BY written_at DESC, run_id DESC, batch_id DESC) AS r
+    FROM snapshot_lines WHERE committed) WHERE r = 1)
+SELECT b.run_id, b.job, b.batch_id, b.committed,
+       (b.committed AND b.r <= 3) OR (NOT b.committed AND (b.newest IS NULL OR b.batch_id > b.newest))
+       OR c.run_id IS NOT NULL AS keep_it
+FROM ranked b LEFT JOIN current c USING (job, run_id, batch_id)"""

@@ -13,6 +13,7 @@ from trendlens.functions.text import hour_start
 from trendlens.operators import hashtags as H
 from trendlens.operators.ranking import top_n_per_group
 from trendlens.plans import common
+from trendlens.plans.sql_fragments import ENGLISH, NUMBERED_POSTS, line_tokens_cte, post_lines_cte, watch_set
 from trendlens.sources.snapshots import SnapshotWriter, console_lines
 from trendlens.session import new_work_path
 
@@ -125,3 +126,69 @@ def approx_distinct_authors_per_tag(spark: SparkSession, tables_dir: str) -> Dat
     """Estimated distinct authors per hashtag (HyperLogLog++, 1% relative standard deviation)."""
     toks = H.hashtag_tokens(common.posts(spark, tables_dir, ["author_id", "text"]), ["author_id"])
     return toks.groupBy("tag").agg(F.approx_count_distinct("author_id", rsd=0.01).alias("authors_est"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference queries (DuckDB) stating what the jobs above return.
+
+_EN_TOKENS = f"""WITH {NUMBERED_POSTS},
+{post_lines_cte("rid, post_id, author_id, created_at", ENGLISH, "numbered")},
+{line_tokens_cte("rid, post_id, author_id, created_at")}"""
+
+
+def _watched_counts_sql(watch: str) -> str:
+    return f"""{_EN_TOKENS}
+SELECT token AS tag, count(*) AS n FROM line_tokens WHERE token IN {watch_set(watch)} GROUP BY token"""
+
+
+WATCHED_TAG_COUNTS_SQL = _watched_counts_sql("trends")
+
+
+def _top_sql(watch: str, k: int) -> str:
+    return f"""SELECT tag, n, CAST(row_number() OVER (ORDER BY n DESC, tag) AS INTEGER) AS rank
+FROM ({_watched_counts_sql(watch)}) ORDER BY n DESC, tag LIMIT {k}"""
+
+
+TOP_WATCHED_TAGS_SQL = _top_sql("trends", 5)
+TOP_TEAM_TAGS_SQL = _top_sql("teams", 5)
+CHART_SERIES_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY n, tag DESC) - 1 AS INTEGER) AS position, tag, n
+FROM ({TOP_WATCHED_TAGS_SQL})"""
+
+ALL_HASHTAG_COUNTS_SQL = f"""{_EN_TOKENS}
+SELECT token AS tag, count(*) AS n, count(DISTINCT post_id) AS posts, count(DISTINCT author_id) AS authors
+FROM line_tokens WHERE token LIKE '#%' AND length(token) > 1 GROUP BY token"""
+
+_TREND_HITS = f"""{_EN_TOKENS},
+hits AS (SELECT * FROM line_tokens WHERE token IN {watch_set("trends")})"""
+
+FIRST_SEEN_SQL = f"""{_TREND_HITS},
+firsts AS (SELECT token AS tag, min(created_at) AS first_at, count(DISTINCT author_id) AS authors,
+                  count(*) AS hits FROM hits GROUP BY token)
+SELECT f.tag, f.first_at,
+       (SELECT min(h.post_id) FROM hits h WHERE h.token = f.tag AND h.created_at = f.first_at) AS first_post_id,
+       f.authors, f.hits
+FROM firsts f"""
+
+HOURLY_COUNTS_SQL = f"""{_TREND_HITS}
+SELECT to_timestamp(floor(epoch(created_at) / 3600) * 3600) AS hour_start, token AS tag, count(*) AS n
+FROM hits GROUP BY ALL"""
+
+COOCCURRENCE_SQL = f"""{_TREND_HITS},
+sets AS (SELECT DISTINCT rid, token FROM hits)
+SELECT a.token AS tag_a, b.token AS tag_b, count(*) AS posts
+FROM sets a JOIN sets b ON a.rid = b.rid AND a.token < b.token GROUP BY ALL"""
+
+TOP_AUTHORS_SQL = f"""{_TREND_HITS},
+per_author AS (SELECT token AS tag, author_id, count(*) AS n FROM hits GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY tag ORDER BY n DESC, author_id) AS r,
+                  sum(n) OVER (PARTITION BY tag) AS total FROM per_author)
+SELECT tag, CAST(r AS INTEGER) AS rank, author_id, n, n / total AS share FROM ranked WHERE r <= 3"""
+
+NEAR_MISSES_SQL = f"""{_EN_TOKENS},
+stripped AS (SELECT token, regexp_replace(token, '[.,!?;:)''"…]+$', '') AS base FROM line_tokens)
+SELECT base AS tag, token, count(*) AS n FROM stripped
+WHERE token NOT IN {watch_set("trends")} AND base IN {watch_set("trends")} GROUP BY ALL"""
+
+WATCHED_TAG_TOKENS_SQL = f"""WITH {post_lines_cte("post_id, ingested_at")},
+{line_tokens_cte("post_id, ingested_at")}
+SELECT post_id, ingested_at, line_no, token_no, token AS tag FROM line_tokens WHERE token IN {watch_set("trends")}"""
