@@ -209,3 +209,57 @@ def polarity(compound: Column, threshold: float = 0.0) -> Column:
         .when(compound < -threshold, F.lit("Negative"))
         .otherwise(F.lit("Neutral"))
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# The scoring rules as DuckDB SQL, for reference queries that state what the scoring jobs return.
+
+
+def scored_lines_sql(lower) -> str:
+    """CTEs turning ``score_input(line_id, line)`` into ``line_scores(line_id, compound)``.
+
+    ``lower`` maps a SQL expression to its Spark-equivalent lowercase expression.
+    """
+    mods = "(SELECT word, weight FROM sentiment_rules WHERE kind IN ('booster', 'dampener'))"
+    negs = "(SELECT word, weight FROM sentiment_rules WHERE kind = 'negator')"
+    s1, s2, s3 = MODIFIER_SCALE
+    return f"""sc_tok AS (
+  SELECT line_id, toks, words, coalesce(list_position(words, 'but'), 0) AS butpos
+  FROM (SELECT line_id, toks,
+               list_transform(toks, lambda t: regexp_replace(t, '{_EDGE_RE}', '', 'g')) AS words
+        FROM (SELECT line_id, list_filter(string_split({lower('line')}, ' '), lambda t: t <> '') AS toks
+              FROM score_input))),
+sc_each AS (
+  SELECT line_id, words, butpos, unnest(toks) AS tok, unnest(words) AS word, generate_subscripts(toks, 1) AS i
+  FROM sc_tok),
+sc_val AS (
+  SELECT e.line_id, e.i, e.butpos, coalesce(lt.valence, lw.valence, 0.0) AS v,
+         (CASE WHEN e.i > 1 THEN coalesce(m1.weight, 0) ELSE 0 END) * {s1}
+         + (CASE WHEN e.i > 2 THEN coalesce(m2.weight, 0) ELSE 0 END) * {s2}
+         + (CASE WHEN e.i > 3 THEN coalesce(m3.weight, 0) ELSE 0 END) * {s3} AS boost,
+         (CASE WHEN e.i > 1 THEN coalesce(n1.weight, 1) ELSE 1 END)
+         * (CASE WHEN e.i > 2 THEN coalesce(n2.weight, 1) ELSE 1 END)
+         * (CASE WHEN e.i > 3 THEN coalesce(n3.weight, 1) ELSE 1 END) AS negf
+  FROM sc_each e
+  LEFT JOIN lexicon lt ON lt.token = e.tok
+  LEFT JOIN lexicon lw ON lw.token = e.word
+  LEFT JOIN {mods} m1 ON e.i > 1 AND m1.word = e.words[e.i - 1]
+  LEFT JOIN {mods} m2 ON e.i > 2 AND m2.word = e.words[e.i - 2]
+  LEFT JOIN {mods} m3 ON e.i > 3 AND m3.word = e.words[e.i - 3]
+  LEFT JOIN {negs} n1 ON e.i > 1 AND n1.word = e.words[e.i - 1]
+  LEFT JOIN {negs} n2 ON e.i > 2 AND n2.word = e.words[e.i - 2]
+  LEFT JOIN {negs} n3 ON e.i > 3 AND n3.word = e.words[e.i - 3]),
+sc_sum AS (
+  SELECT line_id,
+         sum((v + sign(v) * boost) * negf * CASE WHEN butpos = 0 THEN 1.0 WHEN i < butpos THEN {BUT_BEFORE}
+                                                  WHEN i > butpos THEN {BUT_AFTER} ELSE 1.0 END) AS s
+  FROM sc_val GROUP BY line_id),
+sc_round AS (
+  SELECT si.line_id,
+         CAST(round(CAST(coalesce(ss.s, 0.0) AS DECIMAL(38, 12)), 6) AS DOUBLE) AS s1,
+         least(length(si.line) - length(replace(si.line, '!', '')), {EXCLAMATION_CAP}) AS excl
+  FROM score_input si LEFT JOIN sc_sum ss USING (line_id)),
+line_scores AS (
+  SELECT line_id,
+         CAST(round(CAST(s2 / sqrt(s2 * s2 + {NORMALIZATION_ALPHA}) AS DECIMAL(38, 12)), 4) AS DOUBLE) AS compound
+  FROM (SELECT line_id, s1 + sign(s1) * {EXCLAMATION_BOOST} * excl AS s2 FROM sc_round))"""

@@ -11,13 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.functions.sentiment import score_lines
+from trendlens.functions.sentiment import _EDGE_RE as _EDGE_RE_SQL
+from trendlens.functions.sentiment import score_lines, scored_lines_sql
 from trendlens.functions.text import LINE_BREAK, utc_day
 from trendlens.operators import polarity as P
 from trendlens.operators.lines import split_post_lines, tokenize_lines
 from trendlens.operators import topics as topic_ops
 from trendlens.operators.topics import keyword_hits, lines_with_topic, topics_of
 from trendlens.plans import common
+from trendlens.plans.sql_fragments import ENGLISH, NUMBERED_POSTS, post_lines_cte, spark_lower
 from trendlens.sources.tables import bounded_lexicon, read_table
 
 LINE_KEY = ["post_id", "ingested_at", "line_no"]
@@ -166,3 +168,110 @@ def lexicon_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.select("lang", "tokens", "known",
                       F.coalesce(F.try_divide(F.col("known").cast("double"), F.col("tokens").cast("double")),
                                  F.lit(0.0)).alias("share"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference queries (DuckDB) stating what the jobs above return.
+
+_LINES = f"""{NUMBERED_POSTS},
+{post_lines_cte("rid, post_id, ingested_at, created_at", ENGLISH, "numbered")},
+ids AS (SELECT row_number() OVER () AS line_id, * FROM post_lines),
+line_topic AS (SELECT DISTINCT i.line_id, k.topic FROM ids i JOIN topic_keywords k
+               ON contains({spark_lower("i.line")}, k.keyword)),
+score_input AS (SELECT line_id, line FROM ids WHERE line_id IN (SELECT line_id FROM line_topic)),
+{scored_lines_sql(spark_lower)},
+labelled AS (
+  SELECT i.*, lt.topic, s.compound,
+         CASE WHEN s.compound > 0 THEN 'Positive' WHEN s.compound < 0 THEN 'Negative' ELSE 'Neutral' END AS polarity
+  FROM line_topic lt JOIN line_scores s USING (line_id) JOIN ids i USING (line_id))"""
+
+_COUNTS = """CAST(count_if(polarity = 'Positive') AS BIGINT) AS positive,
+       CAST(count_if(polarity = 'Neutral') AS BIGINT) AS neutral,
+       CAST(count_if(polarity = 'Negative') AS BIGINT) AS negative"""
+
+_REPORT = """positive, neutral, negative, positive + neutral + negative AS total, positive - negative AS net,
+       CASE WHEN positive + neutral + negative = 0 THEN 0.0
+            ELSE (positive - negative) / (positive + neutral + negative) END AS avg_sentiment"""
+
+TOPIC_POLARITY_COUNTS_SQL = f"""WITH {_LINES}
+SELECT topic, {_COUNTS} FROM labelled GROUP BY topic"""
+
+TEAM_REPORT_SQL = f"""WITH {_LINES},
+counts AS (SELECT topic, {_COUNTS} FROM labelled GROUP BY topic),
+filled AS (SELECT t.display_name AS topic, coalesce(c.positive, 0) AS positive, coalesce(c.neutral, 0) AS neutral,
+                  coalesce(c.negative, 0) AS negative FROM topics t LEFT JOIN counts c ON c.topic = t.topic)
+SELECT topic, {_REPORT} FROM filled"""
+
+DAILY_REPORT_SQL = f"""WITH {_LINES},
+counts AS (SELECT CAST(to_timestamp(floor(epoch(created_at) / 86400) * 86400) AS DATE) AS day, topic, {_COUNTS}
+           FROM labelled GROUP BY ALL)
+SELECT c.day, t.display_name AS topic, {_REPORT} FROM counts c JOIN topics t ON t.topic = c.topic"""
+
+SORTED_SNAPSHOT_SQL = f"""WITH {_LINES},
+counts AS (SELECT topic, {_COUNTS} FROM labelled GROUP BY topic),
+keys AS (SELECT topic || 'Positive' AS key, positive AS n FROM counts
+         UNION ALL SELECT topic || 'Neutral', neutral FROM counts
+         UNION ALL SELECT topic || 'Negative', negative FROM counts)
+SELECT CAST(row_number() OVER (ORDER BY key DESC) - 1 AS INTEGER) AS line_no, key, n
+FROM keys ORDER BY key DESC LIMIT 50"""
+
+INDICATOR_ROWS_SQL = f"""WITH {_LINES},
+labels AS (SELECT unnest(['Positive', 'Neutral', 'Negative']) AS label)
+SELECT post_id, ingested_at, line_no, topic || label AS key, CAST(polarity = label AS INTEGER) AS n
+FROM labelled, labels"""
+
+POST_LEVEL_REPORT_SQL = rf"""WITH ids AS (
+  SELECT row_number() OVER () AS line_id, post_id, regexp_replace(text, '\r\n|\r|\n', ' ', 'g') AS line
+  FROM posts WHERE {ENGLISH}),
+line_topic AS (SELECT DISTINCT i.line_id, k.topic FROM ids i JOIN topic_keywords k
+               ON contains({spark_lower("i.line")}, k.keyword)),
+score_input AS (SELECT line_id, line FROM ids WHERE line_id IN (SELECT line_id FROM line_topic)),
+{scored_lines_sql(spark_lower)},
+labelled AS (
+  SELECT lt.topic,
+         CASE WHEN s.compound > 0 THEN 'Positive' WHEN s.compound < 0 THEN 'Negative' ELSE 'Neutral' END AS polarity
+  FROM line_topic lt JOIN line_scores s USING (line_id)),
+counts AS (SELECT topic, {_COUNTS} FROM labelled GROUP BY topic),
+filled AS (SELECT t.display_name AS topic, coalesce(c.positive, 0) AS positive, coalesce(c.neutral, 0) AS neutral,
+                  coalesce(c.negative, 0) AS negative FROM topics t LEFT JOIN counts c ON c.topic = t.topic)
+SELECT topic, {_REPORT} FROM filled"""
+
+LINE_SCORES_SQL = f"""WITH {post_lines_cte("post_id, ingested_at")},
+ids AS (SELECT row_number() OVER () AS line_id, * FROM post_lines),
+score_input AS (SELECT line_id, line FROM ids),
+{scored_lines_sql(spark_lower)}
+SELECT post_id, ingested_at, line_no, compound FROM ids JOIN line_scores USING (line_id)"""
+
+LINE_LABELS_SQL = f"""SELECT *, CASE WHEN compound > 0 THEN 'Positive' WHEN compound < 0 THEN 'Negative'
+                        ELSE 'Neutral' END AS polarity FROM ({LINE_SCORES_SQL})"""
+
+TOPIC_LINES_SQL = f"""WITH {post_lines_cte("post_id, ingested_at")}
+SELECT DISTINCT ON (rid, topic) post_id, ingested_at, line_no, topic
+FROM (SELECT row_number() OVER () AS rid, * FROM post_lines) l
+JOIN topic_keywords k ON contains({spark_lower("l.line")}, k.keyword)"""
+
+FERRARI_LINES_SQL = f"""WITH {post_lines_cte("post_id, ingested_at")}
+SELECT post_id, ingested_at, line_no, line FROM post_lines l
+WHERE EXISTS (SELECT 1 FROM topic_keywords k WHERE k.topic = 'ferrari' AND contains({spark_lower("l.line")}, k.keyword))"""
+
+KEYWORD_HITS_SQL = f"""WITH {NUMBERED_POSTS},
+{post_lines_cte("rid", ENGLISH, "numbered")},
+ids AS (SELECT row_number() OVER () AS line_id, {spark_lower("line")} AS low FROM post_lines),
+hits AS (SELECT i.line_id, k.topic, k.keyword FROM ids i JOIN topic_keywords k ON contains(i.low, k.keyword)),
+per_line AS (SELECT line_id, topic, count(*) AS k FROM hits GROUP BY ALL),
+counts AS (SELECT h.topic, h.keyword, count(*) AS lines, count_if(p.k = 1) AS only_keyword
+           FROM hits h JOIN per_line p USING (line_id, topic) GROUP BY ALL)
+SELECT k.topic, k.keyword, coalesce(c.lines, 0) AS lines, CAST(coalesce(c.only_keyword, 0) AS BIGINT) AS only_keyword
+FROM topic_keywords k LEFT JOIN counts c USING (topic, keyword)"""
+
+LEXICON_COVERAGE_SQL = rf"""WITH {post_lines_cte("lang")},
+toks AS (SELECT lang, unnest(string_split({spark_lower("line")}, ' ')) AS token FROM post_lines),
+marked AS (
+  SELECT t.lang, t.token <> '' AS real,
+         t.token <> '' AND (lt.token IS NOT NULL OR lw.token IS NOT NULL) AS known
+  FROM toks t
+  LEFT JOIN lexicon lt ON lt.token = t.token
+  LEFT JOIN lexicon lw ON lw.token = regexp_replace(t.token, '{_EDGE_RE_SQL}', '', 'g'))
+SELECT lang, CAST(count_if(real) AS BIGINT) AS tokens, CAST(count_if(known) AS BIGINT) AS known,
+       CASE WHEN count_if(real) = 0 THEN 0.0 ELSE count_if(known) / count_if(real) END AS share
+FROM marked GROUP BY lang"""
