@@ -43,6 +43,8 @@ EXCLAMATION_BOOST = 0.292
 EXCLAMATION_CAP = 4
 NORMALIZATION_ALPHA = 15.0
 
+# Characters stripped from both ends of a token to get its word.
+WORD_EDGE_CHARS = '.,!?;:"()'
 _EDGE_RE = r'^[.,!?;:"()]+|[.,!?;:"()]+$'
 
 CTX_TYPE = T.ArrayType(
@@ -87,7 +89,7 @@ def with_token_context(df: DataFrame, line_col: str, rules: ScoringRules) -> Dat
     """
     lowered = F.lower(F.col(line_col))
     out = df.withColumn("_toks", F.filter(F.split(lowered, " ", -1), lambda t: t != ""))
-    out = out.withColumn("_words", F.transform("_toks", lambda t: F.regexp_replace(t, _EDGE_RE, "")))
+    out = out.withColumn("_words", F.transform("_toks", lambda t: F.btrim(t, F.lit(WORD_EDGE_CHARS))))
     out = out.withColumn("_n", F.size("_toks"))
     out = out.withColumn("_modw", _lookup(F.col("_words"), rules.modifiers, 0.0))
     out = out.withColumn("_negw", _lookup(F.col("_words"), rules.negators, 1.0))
@@ -138,14 +140,17 @@ def compound_from_sum(total: Column, excl: Column) -> Column:
     return F.round(s / F.sqrt(s * s + F.lit(NORMALIZATION_ALPHA)), 4)
 
 
-def score_lines(lines: DataFrame, lexicon: DataFrame, rules: ScoringRules, line_col: str = "line") -> DataFrame:
+def score_lines(lines: DataFrame, lexicon: DataFrame, rules: ScoringRules, line_col: str = "line",
+                keep_line: bool = False) -> DataFrame:
     """Add ``compound`` to every row of ``lines`` (table form).
 
     Each input row is one line; identical rows stay separate. The plan is: per-line context
     (narrow) -> explode tokens -> two broadcast hash joins with the lexicon -> partial sum per line
-    (map side, so the shuffle carries one row per line) -> final sum and compound.
+    (map side, so the shuffle carries one row per line) -> final sum and compound. The line text
+    itself is dropped once its tokens exist (unless ``keep_line``), so neither the exploded tokens nor
+    the shuffle carry it.
     """
-    keep = lines.columns
+    keep = [c for c in lines.columns if keep_line or c != line_col]
     df = lines.withColumn("_uid", F.monotonically_increasing_id())
     df = with_token_context(df, line_col, rules)
     tok = df.select(*keep, "_uid", "_excl", F.explode_outer("_ctx").alias("_t")).select(

@@ -18,30 +18,62 @@ from trendlens.sources.tables import (
 
 
 def posts(spark: SparkSession, tables_dir: str, cols: list[str], english: bool = True,
-          with_text: bool = True) -> DataFrame:
+          with_text: bool = True, spread: bool = True) -> DataFrame:
     """Archive rows (optionally English only and with text), only ``cols``, spread over the cores.
 
     Language and null-text predicates are pushed into the Parquet scan; the projection prunes the
-    read schema before any repartition moves data.
+    read schema before any repartition moves data. Jobs that filter hard before their costly step
+    pass ``spread=False`` and spread the survivors instead.
     """
     df = read_table(spark, tables_dir, "posts")
     if english:
         df = filter_languages(df)
     if with_text:
         df = df.where(F.col("text").isNotNull())
-    return spread_if_narrow(df.select(*cols))
+    df = df.select(*cols)
+    return spread_if_narrow(df) if spread else df
+
+
+_CONFIG: dict = {}
+
+
+def _stamp(spark: SparkSession, tables_dir: str, names: tuple[str, ...]) -> tuple:
+    """Modification times of configuration tables, so a cached copy is dropped when one changes."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{name}.parquet")
+        out.append(path.getFileSystem(conf).getFileStatus(path).getModificationTime())
+    return tuple(out)
+
+
+def _cached(spark: SparkSession, tables_dir: str, names: tuple[str, ...], key: tuple, build):
+    """Configuration read once per application and table version, not once per job."""
+    full_key = (spark.sparkContext.applicationId, tables_dir, names, key)
+    stamp = _stamp(spark, tables_dir, names)
+    hit = _CONFIG.get(full_key)
+    if hit is not None and hit[0] == stamp:
+        return hit[1]
+    value = build()
+    _CONFIG[full_key] = (stamp, value)
+    return value
 
 
 def tags(spark: SparkSession, tables_dir: str, watch_set: str = "trends") -> list[str]:
-    return watch_terms(read_table(spark, tables_dir, "watch_tags"), watch_set)
+    return _cached(spark, tables_dir, ("watch_tags",), ("tags", watch_set),
+                   lambda: watch_terms(read_table(spark, tables_dir, "watch_tags"), watch_set))
 
 
 def topics(spark: SparkSession, tables_dir: str) -> list[Topic]:
-    return load_topics(read_table(spark, tables_dir, "topic_keywords"), read_table(spark, tables_dir, "topics"))
+    return _cached(spark, tables_dir, ("topic_keywords", "topics"), ("topics",),
+                   lambda: load_topics(read_table(spark, tables_dir, "topic_keywords"),
+                                       read_table(spark, tables_dir, "topics")))
 
 
 def rules(spark: SparkSession, tables_dir: str) -> ScoringRules:
-    return load_rules(read_table(spark, tables_dir, "sentiment_rules"))
+    return _cached(spark, tables_dir, ("sentiment_rules",), ("rules",),
+                   lambda: load_rules(read_table(spark, tables_dir, "sentiment_rules")))
 
 
 def lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:

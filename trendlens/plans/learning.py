@@ -90,7 +90,7 @@ def learn_lexicon_valences(spark: SparkSession, tables_dir: str, min_lines: int
 
 def _features(df: DataFrame, spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of each line, its lexicon compound and the scorer's label as three indicators."""
-    scored = score_lines(df, common.lexicon(spark, tables_dir), common.rules(spark, tables_dir))
+    scored = score_lines(df, common.lexicon(spark, tables_dir), common.rules(spark, tables_dir), keep_line=True)
     return scored.withColumn("words", _words()).select(
         "*",
         (F.col("compound") > 0).cast("double").alias("lex_pos"),

@@ -3,7 +3,9 @@
 Shared plan: English rows with text -> lines -> topic array per lowercased line (one pass over all
 topics) -> drop lines without a topic -> score each remaining line once -> label -> explode topics ->
 count. Filtering before scoring means only topic lines pay for the lexicon join, and scoring before
-the topic explode means a line in two topics is scored once.
+the topic explode means a line in two topics is scored once. These jobs read the archive without an
+extra repartition: the topic filter leaves little work per row, and measured locally a round-robin
+shuffle before scoring cost more than it saved.
 """
 
 from __future__ import annotations
@@ -33,11 +35,11 @@ def labelled_topic_lines(spark: SparkSession, tables_dir: str, extra: list[str]
     """
     extra = [] if extra is None else extra
     topics = common.topics(spark, tables_dir)
-    src = common.posts(spark, tables_dir, ["post_id", "ingested_at", *extra, "text"])
+    src = common.posts(spark, tables_dir, ["post_id", "ingested_at", *extra, "text"], spread=False)
     lines = split_post_lines(src, ["post_id", "ingested_at", *extra])
     tagged = lines.withColumn("topics", topics_of(F.lower("line"), topics)).where(F.size("topics") > 0)
     scored = score_lines(tagged, common.lexicon(spark, tables_dir), common.rules(spark, tables_dir))
-    labelled = P.label_polarity(scored, threshold).drop("line")
+    labelled = P.label_polarity(scored, threshold)
     return labelled.withColumn("topic", F.explode("topics"))
 
 
@@ -66,7 +68,7 @@ def daily_topic_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def post_level_topic_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report counting posts: each row's text, with line breaks turned into spaces, is one unit."""
     topics = common.topics(spark, tables_dir)
-    src = common.posts(spark, tables_dir, ["post_id", "text"])
+    src = common.posts(spark, tables_dir, ["post_id", "text"], spread=False)
     units = src.select("post_id", F.regexp_replace("text", LINE_BREAK, " ").alias("line"))
     tagged = units.withColumn("topics", topics_of(F.lower("line"), topics)).where(F.size("topics") > 0)
     scored = score_lines(tagged, common.lexicon(spark, tables_dir), common.rules(spark, tables_dir))
@@ -86,10 +88,11 @@ def union_topic_branches(spark: SparkSession, tables_dir: str) -> DataFrame:
     Spark reuses the one scoring shuffle for every branch.
     """
     topics = common.topics(spark, tables_dir)
-    src = common.posts(spark, tables_dir, ["post_id", "ingested_at", "text"])
+    src = common.posts(spark, tables_dir, ["post_id", "ingested_at", "text"], spread=False)
     lines = split_post_lines(src)
     tagged = lines.withColumn("topics", topics_of(F.lower("line"), topics)).where(F.size("topics") > 0)
-    scored = P.label_polarity(score_lines(tagged, common.lexicon(spark, tables_dir), common.rules(spark, tables_dir)))
+    scored = P.label_polarity(score_lines(tagged, common.lexicon(spark, tables_dir),
+                                          common.rules(spark, tables_dir), keep_line=True))
     branches = []
     for t in topics:
         kept = lines_with_topic(scored, t)
