@@ -62,7 +62,9 @@ def topic_report(counts: DataFrame, topics: list[Topic]) -> DataFrame:
     spark = counts.sparkSession
     dims = spark.createDataFrame([(t.topic, t.display_name, t.display_order) for t in topics],
                                  "topic string, display_name string, display_order int")
-    joined = F.broadcast(dims).join(counts, "topic", "left")
+    # One row per configured topic: the counts side holds at most one row per topic, so it is the
+    # side to broadcast (the preserved side of a left join cannot be broadcast).
+    joined = dims.join(F.broadcast(counts), "topic", "left")
     return joined.select(
         F.col("display_name").alias("topic"),
         *summary_columns(_zero_filled("positive"), _zero_filled("neutral"), _zero_filled("negative")),

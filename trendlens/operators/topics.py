@@ -65,8 +65,9 @@ def keyword_hits(lines: DataFrame, topics: list[Topic], topic_keywords: DataFram
     counts = exploded.groupBy(F.col("h.topic").alias("topic"), F.col("h.keyword").alias("keyword")).agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(F.col("h.k") == 1).alias("only_keyword")
     )
-    pairs = F.broadcast(topic_keywords.select("topic", "keyword").distinct())
-    return pairs.join(counts, ["topic", "keyword"], "left").select(
+    pairs = topic_keywords.select("topic", "keyword").distinct()
+    # counts has at most one row per configured (topic, keyword) pair, so it is the side to broadcast.
+    return pairs.join(F.broadcast(counts), ["topic", "keyword"], "left").select(
         "topic", "keyword", F.coalesce("lines", F.lit(0)).alias("lines"),
         F.coalesce("only_keyword", F.lit(0)).alias("only_keyword"),
     )

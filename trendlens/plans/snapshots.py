@@ -108,7 +108,7 @@ def sentiment_report_from_snapshot(spark: SparkSession, tables_dir: str) -> Data
     names = spark.createDataFrame([(t.display_name,) for t in topics], "topic string")
     pivot = pivot_polarity(lines, current, topics).drop("run_id", "batch_id")
     # A job without any committed snapshot still reports every topic, all zeros.
-    filled = F.broadcast(names).join(pivot, "topic", "left")
+    filled = names.join(F.broadcast(pivot), "topic", "left")
     z = [F.coalesce(F.col(c), F.lit(0)).cast("long") for c in ("positive", "neutral", "negative")]
     return filled.select("topic", *summary_columns(*z))
 
