@@ -50,7 +50,9 @@ def classify(df: DataFrame, value_col: str = "value") -> DataFrame:
     parsed = F.try_parse_json(raw)
     # The variant parser stops after the first complete value; a well-formed document must end
     # where that value ends, so an object must close with '}' and an array with ']'.
-    out = df.withColumn("_v", parsed)
+    # The parse runs inside a generator: filters on the reason then stay above it instead of being
+    # pushed below with the parse copied into every condition that reads the parsed value.
+    out = df.select("*", F.inline(F.array(F.struct(parsed.alias("_v")))))
     top = _kind(F.col("_v"))
     text_kind = _kind(F.try_variant_get(F.col("_v"), "$.text", "variant"))
     complete = (
