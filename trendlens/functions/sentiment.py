@@ -140,22 +140,56 @@ def compound_from_sum(total: Column, excl: Column) -> Column:
     return F.round(s / F.sqrt(s * s + F.lit(NORMALIZATION_ALPHA)), 4)
 
 
+def _shift_words(col: str, n: Column, d: int) -> Column:
+    """Element i holds word i-d of the line (null for the first d tokens)."""
+    return F.concat(
+        F.array_repeat(F.lit(None).cast("string"), F.least(F.lit(d), n)),
+        F.slice(F.col(col), 1, F.greatest(n - d, F.lit(0))),
+    )
+
+
+def _weight(d: dict[str, float], word: Column, default: float) -> Column:
+    m = _map_literal(d)
+    return F.lit(default) if m is None else F.coalesce(F.try_element_at(m, word), F.lit(default))
+
+
 def score_lines(lines: DataFrame, lexicon: DataFrame, rules: ScoringRules, line_col: str = "line",
                 keep_line: bool = False) -> DataFrame:
     """Add ``compound`` to every row of ``lines`` (table form).
 
-    Each input row is one line; identical rows stay separate. The plan is: per-line context
-    (narrow) -> explode tokens -> two broadcast hash joins with the lexicon -> partial sum per line
-    (map side, so the shuffle carries one row per line) -> final sum and compound. The line text
-    itself is dropped once its tokens exist (unless ``keep_line``), so neither the exploded tokens nor
-    the shuffle carry it.
+    Each input row is one line; identical rows stay separate. Plan: per line, the tokens, their
+    words and the words one, two and three places back are zipped into one array (built-in array
+    functions, linear in the line length) -> explode to one row per token -> rule factors as plain
+    column expressions -> two broadcast hash joins with the lexicon (token, then word) -> partial
+    sum per line (map side, so the shuffle carries one row per line) -> final sum and compound. The
+    line text itself is dropped once its tokens exist (unless ``keep_line``), so neither the exploded
+    tokens nor the shuffle carry it.
     """
     keep = [c for c in lines.columns if keep_line or c != line_col]
+    lowered = F.lower(F.col(line_col))
     df = lines.withColumn("_uid", F.monotonically_increasing_id())
-    df = with_token_context(df, line_col, rules)
-    tok = df.select(*keep, "_uid", "_excl", F.explode_outer("_ctx").alias("_t")).select(
-        *keep, "_uid", "_excl", "_t.token", "_t.word", "_t.boost", "_t.negf", "_t.butf"
+    df = df.withColumn("_toks", F.array_remove(F.split(lowered, " ", -1), ""))
+    df = df.withColumn("_words", F.transform("_toks", lambda t: F.btrim(t, F.lit(WORD_EDGE_CHARS))))
+    n = F.size("_toks")
+    df = df.select(
+        *keep, "_uid", "_toks", "_words",
+        *[_shift_words("_words", n, d).alias(f"_w{d}") for d in (1, 2, 3)],
+        F.array_position("_words", "but").cast("int").alias("_but"),
+        F.least(F.length(lowered) - F.length(F.replace(lowered, F.lit("!"), F.lit(""))),
+                F.lit(EXCLAMATION_CAP)).alias("_excl"),
     )
+    tok = df.select(*keep, "_uid", "_but", "_excl",
+                    F.posexplode_outer(F.arrays_zip("_toks", "_words", "_w1", "_w2", "_w3")).alias("_i", "_t"))
+    s1, s2, s3 = MODIFIER_SCALE
+    w = [F.col(f"_t._w{d}") for d in (1, 2, 3)]
+    boost = (_weight(rules.modifiers, w[0], 0.0) * s1 + _weight(rules.modifiers, w[1], 0.0) * s2
+             + _weight(rules.modifiers, w[2], 0.0) * s3)
+    negf = _weight(rules.negators, w[0], 1.0) * _weight(rules.negators, w[1], 1.0) * _weight(rules.negators, w[2], 1.0)
+    pos = F.col("_i") + 1
+    butf = (F.when(F.col("_but") == 0, F.lit(1.0)).when(pos < F.col("_but"), F.lit(BUT_BEFORE))
+            .when(pos > F.col("_but"), F.lit(BUT_AFTER)).otherwise(F.lit(1.0)))
+    tok = tok.select(*keep, "_uid", "_excl", F.col("_t._toks").alias("token"), F.col("_t._words").alias("word"),
+                     boost.alias("boost"), negf.alias("negf"), butf.alias("butf"))
     lex = bounded_lexicon(lexicon)
     by_token = lex.select(F.col("token").alias("_lt"), F.col("valence").alias("_vt"))
     by_word = lex.select(F.col("token").alias("_lw"), F.col("valence").alias("_vw"))
