@@ -251,7 +251,7 @@ def polarity(compound: Column, threshold: float = 0.0) -> Column:
 
 
 # ---------------------------------------------------------------------------------------------
-# The scoring rules as DuckDB SQL, for reference queries that state what the scoring jobs return.
+# The scoring rules as DuckDB SQL, for expected-result queries that state what the scoring jobs return.
 
 
 def scored_lines_sql(lower) -> str:

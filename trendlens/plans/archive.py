@@ -32,7 +32,7 @@ def merge_feed_into_posts(spark: SparkSession, tables_dir: str, target: str | No
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference query (DuckDB) stating what latest_post_versions returns.
+# Expected-result query (DuckDB) stating what latest_post_versions returns.
 
 LATEST_VERSIONS_SQL = """SELECT post_id, created_at, author_id, author_handle, text, lang, lon, lat, ingested_at,
        versions

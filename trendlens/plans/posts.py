@@ -39,7 +39,7 @@ def tokenize_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference queries (DuckDB) stating what the jobs above return.
+# Expected-result queries (DuckDB) stating what the jobs above return.
 
 ENGLISH_POSTS_SQL = "SELECT * FROM posts WHERE lang = 'en'"
 

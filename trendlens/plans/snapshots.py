@@ -133,7 +133,7 @@ def snapshot_retention(spark: SparkSession, tables_dir: str, keep: int = 3) -> D
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference queries (DuckDB) stating what the jobs above return.
+# Expected-result queries (DuckDB) stating what the jobs above return.
 
 # Good lines of every stored snapshot: one trailing CR dropped, key before the first tab, count an
 # optionally signed run of digits (white space around it allowed) that fits in BIGINT.

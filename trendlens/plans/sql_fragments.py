@@ -1,6 +1,6 @@
-"""Pieces shared by the DuckDB reference queries that state what the jobs return.
+"""Pieces shared by the DuckDB expected-result queries that state what the jobs return.
 
-The reference queries run over the same tables registered as views under their names. DuckDB
+The expected-result queries run over the same tables registered as views under their names. DuckDB
 lowercases a dotted capital I and a word-final capital sigma differently from Spark (Java's full
 case mapping); ``spark_lower`` spells those two rules out so both engines see the same tokens.
 """

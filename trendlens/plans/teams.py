@@ -174,7 +174,7 @@ def lexicon_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference queries (DuckDB) stating what the jobs above return.
+# Expected-result queries (DuckDB) stating what the jobs above return.
 
 _LINES = f"""{NUMBERED_POSTS},
 {post_lines_cte("rid, post_id, ingested_at, created_at", ENGLISH, "numbered")},

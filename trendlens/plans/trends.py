@@ -129,7 +129,7 @@ def approx_distinct_authors_per_tag(spark: SparkSession, tables_dir: str) -> Dat
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference queries (DuckDB) stating what the jobs above return.
+# Expected-result queries (DuckDB) stating what the jobs above return.
 
 _EN_TOKENS = f"""WITH {NUMBERED_POSTS},
 {post_lines_cte("rid, post_id, author_id, created_at", ENGLISH, "numbered")},
