@@ -63,3 +63,29 @@ def test_team_stream_equals_batch(spark, scratch):
     assert got == {"ferrariPositive": 1, "ferrariNeutral": 3, "ferrariNegative": 1,
                    "mercedesPositive": 0, "mercedesNeutral": 0, "mercedesNegative": 1,
                    "alpinePositive": 1, "alpineNeutral": 0, "alpineNegative": 0}
+
+
+def _land_at(spark, folder, items, start):
+    """Land messages with given posting times (``Mon May 04 HH:MM:SS +0000 2026``)."""
+    values = [json.dumps({"text": t, "lang": "en", "id": start + i,
+                          "created_at": f"Mon May 04 {hh}:00:00 +0000 2026"}) for i, (hh, t) in enumerate(items)]
+    rows = [(start + i, "trends", None, v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "seq_no long, channel string, received_at timestamp, value string")
+    df.withColumn("received_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_windowed_trends_drop_messages_behind_the_watermark(spark, scratch):
+    landing = f"{scratch}/landing"
+    paths = jobs.StreamPaths(f"{scratch}/ckpt", f"{scratch}/out")
+    _land_at(spark, landing, [("10", "#covid"), ("14", "#covid #italia")], 0)
+    q = jobs.run_windowed_trends(spark, landing, WATCH, paths, lateness="2 hours", trigger={"availableNow": True},
+                                 max_files_per_trigger=1, state_partitions=2)
+    q.awaitTermination()
+    # The watermark is now 12:00: an 11:00 message is too late, a 13:00 one is not.
+    _land_at(spark, landing, [("11", "#covid"), ("13", "#covid")], 10)
+    q = jobs.run_windowed_trends(spark, landing, WATCH, paths, lateness="2 hours", trigger={"availableNow": True},
+                                 max_files_per_trigger=1, state_partitions=2)
+    q.awaitTermination()
+    got = {(r.hour_start.hour, r.tag): r.n for r in jobs.current_from_updates(spark, paths.output,
+                                                                            ["hour_start", "tag"]).collect()}
+    assert got == {(10, "#covid"): 1, (14, "#covid"): 1, (14, "#italia"): 1, (13, "#covid"): 1}
