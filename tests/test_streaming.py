@@ -89,3 +89,18 @@ def test_windowed_trends_drop_messages_behind_the_watermark(spark, scratch):
     got = {(r.hour_start.hour, r.tag): r.n for r in jobs.current_from_updates(spark, paths.output,
                                                                             ["hour_start", "tag"]).collect()}
     assert got == {(10, "#covid"): 1, (14, "#covid"): 1, (14, "#italia"): 1, (13, "#covid"): 1}
+
+
+def test_text_line_stream(spark, scratch):
+    # Plain newline-delimited files, the simplest landing format.
+    from trendlens.sources.feed import read_line_stream
+
+    folder = f"{scratch}/lines"
+    spark.createDataFrame([("#covid x",), ("y #italia #covid",)], "value string").coalesce(1).write.text(folder)
+    stream = read_line_stream(spark, folder)
+    hits = stream.select(F.explode(F.split(F.lower("line"), " ")).alias("tag")).where(F.col("tag").isin(WATCH))
+    out = f"{scratch}/out"
+    q = (hits.writeStream.format("parquet").option("path", out).option("checkpointLocation", f"{scratch}/ckpt")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert sorted(r.tag for r in spark.read.parquet(out).collect()) == ["#covid", "#covid", "#italia"]

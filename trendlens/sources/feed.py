@@ -166,3 +166,21 @@ def read_feed_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(folder)
+
+
+def read_line_stream(spark: SparkSession, folder: str, fmt: str = "text",
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """An unbounded stream of text lines landing in ``folder``, one record per line (``line``).
+
+    ``fmt="text"`` reads plain newline-delimited files; ``fmt="parquet"`` reads the relay's line
+    files (``seq_no, received_at, post_id, line_no, line``).
+    """
+    if fmt == "text":
+        reader = spark.readStream.format("text")
+    else:
+        reader = spark.readStream.format("parquet").schema(
+            "seq_no BIGINT, received_at TIMESTAMP, post_id BIGINT, line_no INT, line STRING")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    df = reader.load(folder)
+    return df.withColumnRenamed("value", "line") if fmt == "text" else df
