@@ -47,19 +47,6 @@ NORMALIZATION_ALPHA = 15.0
 WORD_EDGE_CHARS = '.,!?;:"()'
 _EDGE_RE = r'^[.,!?;:"()]+|[.,!?;:"()]+$'
 
-CTX_TYPE = T.ArrayType(
-    T.StructType(
-        [
-            T.StructField("token", T.StringType()),
-            T.StructField("word", T.StringType()),
-            T.StructField("boost", T.DoubleType()),
-            T.StructField("negf", T.DoubleType()),
-            T.StructField("butf", T.DoubleType()),
-        ]
-    )
-)
-
-
 def _map_literal(d: dict[str, float]) -> Column | None:
     if not d:
         return None
