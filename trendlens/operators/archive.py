@@ -37,8 +37,11 @@ def merge_versions(archive: DataFrame, feed: DataFrame) -> DataFrame:
     ``seq_no`` wins. Output: the posts columns plus ``source`` ('archive' or 'feed').
     """
     rest = [c for c in POST_COLUMNS if c not in ("post_id", "ingested_at")]
+    # An archive that is itself a merge result keeps where each row came from, so merging the same
+    # feed again changes nothing.
+    origin = F.col("source") if "source" in archive.columns else F.lit("archive")
     a = archive.select(*POST_COLUMNS, F.lit(1).alias("_prio"), F.lit(0).cast("long").alias("_negseq"),
-                       F.lit("archive").alias("source"))
+                       origin.alias("source"))
     f = feed.select(*POST_COLUMNS, F.lit(0).alias("_prio"), (-F.col("seq_no")).alias("_negseq"),
                     F.lit("feed").alias("source"))
     best = F.max(F.struct("ingested_at", "_prio", "_negseq", "source", *rest)).alias("_b")
