@@ -143,8 +143,6 @@ class SnapshotWriter:
         """Remove versions this writer published earlier in this run, keeping the newest few."""
         if len(self._written) <= self.keep:
             return
-        from pyspark.sql import SparkSession
-
         spark = SparkSession.getActiveSession()
         for batch_id in sorted(self._written)[: -self.keep]:
             fs, p = _hadoop_path(spark, self.path(batch_id))
@@ -153,8 +151,6 @@ class SnapshotWriter:
 
     def read_lines(self, batch_id: int | None = None) -> DataFrame:
         """``line_no, line`` of one published batch (default: the newest complete one)."""
-        from pyspark.sql import SparkSession
-
         spark = SparkSession.getActiveSession()
         if batch_id is None:
             batch_id = latest_complete_batch(spark, self.folder)
