@@ -80,8 +80,11 @@ def sentiment_snapshot_history(spark: SparkSession, tables_dir: str, limit: int
         F.count(F.lit(1)).alias("d"))
     keys = [t.topic + lab_ for t in topics for lab_ in P.LABELS]
     totals = running_totals(deltas, intervals, keys, "key")
-    seen = F.sum("n").over(Window.partitionBy("interval_end", "_topic"))
-    with_topic = totals.withColumn("_topic", F.regexp_replace("key", "(Positive|Neutral|Negative)$", ""))
-    shown = with_topic.withColumn("_seen", seen).where(F.col("_seen") > 0)
+    # A topic shows from the first interval in which it had a line; that first interval per topic is
+    # a tiny table (one row per topic), joined by broadcast.
+    strip = F.regexp_replace("key", "(Positive|Neutral|Negative)$", "")
+    first = deltas.groupBy(strip.alias("_topic")).agg(F.min("interval_end").alias("_first"))
+    shown = totals.withColumn("_topic", strip).join(F.broadcast(first), "_topic").where(
+        F.col("interval_end") >= F.col("_first"))
     order = F.row_number().over(Window.partitionBy("interval_end").orderBy(F.desc("key")))
     return shown.withColumn("_o", order).where(F.col("_o") <= limit).select("interval_end", "key", "n")
