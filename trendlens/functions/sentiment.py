@@ -151,21 +151,26 @@ def score_lines(lines: DataFrame, lexicon: DataFrame, rules: ScoringRules, line_
     sum per line (map side, so the shuffle carries one row per line) -> final sum and compound. The
     line text itself is dropped once its tokens exist (unless ``keep_line``), so neither the exploded
     tokens nor the shuffle carry it.
+
+    Tokens are regrouped by the line's own columns plus two hashes of its text, never by a position
+    based id, so a task retried after an executor loss produces the same keys. Rows identical in all
+    of these merge in that group; the score depends only on the text, so the group's sum is divided
+    by its multiplicity and the rows are emitted again that many times.
     """
     keep = [c for c in lines.columns if keep_line or c != line_col]
     lowered = F.lower(F.col(line_col))
-    df = lines.withColumn("_uid", F.monotonically_increasing_id())
+    df = lines.withColumn("_lh1", F.xxhash64(F.col(line_col))).withColumn("_lh2", F.hash(F.col(line_col)))
     df = df.withColumn("_toks", F.array_remove(F.split(lowered, " ", -1), ""))
     df = df.withColumn("_words", F.transform("_toks", lambda t: F.btrim(t, F.lit(WORD_EDGE_CHARS))))
     n = F.size("_toks")
     df = df.select(
-        *keep, "_uid", "_toks", "_words",
+        *keep, "_lh1", "_lh2", "_toks", "_words", n.alias("_n"),
         *[_shift_words("_words", n, d).alias(f"_w{d}") for d in (1, 2, 3)],
         F.array_position("_words", "but").cast("int").alias("_but"),
         F.least(F.length(lowered) - F.length(F.replace(lowered, F.lit("!"), F.lit(""))),
                 F.lit(EXCLAMATION_CAP)).alias("_excl"),
     )
-    tok = df.select(*keep, "_uid", "_but", "_excl",
+    tok = df.select(*keep, "_lh1", "_lh2", "_n", "_but", "_excl",
                     F.posexplode_outer(F.arrays_zip("_toks", "_words", "_w1", "_w2", "_w3")).alias("_i", "_t"))
     s1, s2, s3 = MODIFIER_SCALE
     w = [F.col(f"_t._w{d}") for d in (1, 2, 3)]
@@ -175,7 +180,8 @@ def score_lines(lines: DataFrame, lexicon: DataFrame, rules: ScoringRules, line_
     pos = F.col("_i") + 1
     butf = (F.when(F.col("_but") == 0, F.lit(1.0)).when(pos < F.col("_but"), F.lit(BUT_BEFORE))
             .when(pos > F.col("_but"), F.lit(BUT_AFTER)).otherwise(F.lit(1.0)))
-    tok = tok.select(*keep, "_uid", "_excl", F.col("_t._toks").alias("token"), F.col("_t._words").alias("word"),
+    tok = tok.select(*keep, "_lh1", "_lh2", "_n", "_excl", F.col("_t._toks").alias("token"),
+                     F.col("_t._words").alias("word"),
                      boost.alias("boost"), negf.alias("negf"), butf.alias("butf"))
     lex = bounded_lexicon(lexicon)
     by_token = lex.select(F.col("token").alias("_lt"), F.col("valence").alias("_vt"))
@@ -185,10 +191,15 @@ def score_lines(lines: DataFrame, lexicon: DataFrame, rules: ScoringRules, line_
     )
     v = F.coalesce(F.col("_vt"), F.col("_vw"), F.lit(0.0))
     tok = tok.withColumn("_vf", token_value(v, F.col("boost"), F.col("negf"), F.col("butf")))
-    # The line id is unique, so the pass-through columns ride along as grouping keys; that keeps
-    # the aggregation a hash aggregation (no sort) with a map-side partial sum.
-    agg = tok.groupBy("_uid", "_excl", *keep).agg(F.sum("_vf").alias("_s"))
-    return agg.select(*keep, compound_from_sum(F.col("_s"), F.col("_excl")).alias("compound"))
+    # Grouping keys only (no first() over strings) keep this a hash aggregation with a map-side
+    # partial sum. Each copy of a line contributes max(n, 1) token rows (an empty line one row).
+    agg = tok.groupBy(*keep, "_lh1", "_lh2", "_n", "_excl").agg(F.sum("_vf").alias("_s"),
+                                                               F.count(F.lit(1)).alias("_rows"))
+    copies = (F.col("_rows") / F.greatest(F.col("_n"), F.lit(1))).cast("int")
+    scored = agg.select(*keep, compound_from_sum(F.col("_s") / copies, F.col("_excl")).alias("compound"),
+                        copies.alias("_copies"))
+    return scored.select(*keep, "compound", F.explode(F.array_repeat(F.lit(1), F.col("_copies"))).alias("_c")) \
+        .drop("_c")
 
 
 def lexicon_dict(lexicon: DataFrame) -> dict[str, float]:
