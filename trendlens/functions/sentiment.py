@@ -198,8 +198,8 @@ def score_lines(lines: DataFrame, lexicon: DataFrame, rules: ScoringRules, line_
     copies = (F.col("_rows") / F.greatest(F.col("_n"), F.lit(1))).cast("int")
     scored = agg.select(*keep, compound_from_sum(F.col("_s") / copies, F.col("_excl")).alias("compound"),
                         copies.alias("_copies"))
-    return scored.select(*keep, "compound", F.explode(F.array_repeat(F.lit(1), F.col("_copies"))).alias("_c")) \
-        .drop("_c")
+    repeated = scored.select(*keep, "compound", F.explode(F.array_repeat(F.lit(1), F.col("_copies"))).alias("_c"))
+    return repeated.drop("_c")
 
 
 def lexicon_dict(lexicon: DataFrame) -> dict[str, float]:
