@@ -1,0 +1,37 @@
+"""Connected components of a graph held in a table.
+
+Each round links every node to the least node around it, first for the neighbours above it, then for those
+below; the graph turns into one star per component after a few rounds. Rows are only joined and counted by
+Spark, and the hub of a large star is dealt out in parts.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from trendlens.session import work_dir
+
+#: Parts into which the neighbours of one node are dealt.
+PARTS = 16
+
+
+def _with_least(edges: DataFrame) -> DataFrame:
+    """``edges`` with ``least``, the least ``v`` of each ``u``."""
+    least = edges.groupBy("u").agg(F.min("v").alias("least")).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return edges.withColumn("part", F.pmod(F.xxhash64("v"), F.lit(PARTS)).cast("int")).join(least, ["u", "part"])
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Per node of ``edges`` (``u``, ``v``) that isn't the least of its component: ``node`` and that least ``root``."""
+    work_dir(edges.sparkSession)
+    edges = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where("u > v").distinct().checkpoint()
+    state = None
+    while True:
+        both = _with_least(edges.union(edges.select("v", "u")))
+        above = both.where("v > u").select(F.col("v").alias("u"), F.least("least", "u").alias("v")).distinct()
+        below = _with_least(above)
+        edges = below.select("u", F.col("least").alias("v")).union(below.where("v > least").select("v", "least")).distinct().checkpoint()
+        before, state = state, edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(u, v))")).first()
+        if state == before:
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
