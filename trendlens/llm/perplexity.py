@@ -5,13 +5,15 @@ counts of the shorter ones. Joins of these counts, sharded by context, give each
 and each context the weight of the shorter model. With 64 kinds of characters and n-grams of four, all
 probabilities fit in a table of a fixed 64 MB, whatever the corpus; tasks look up each n-gram there.
 
-A text is unusual if its perplexity lies above a quantile of the trusted texts in its language.
+A text is unusual if its perplexity lies above a quantile of the trusted texts in its language. So that a few
+characters can't make a short text unusual, each average also holds some characters of typical cost.
 """
 
 from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -26,11 +28,19 @@ from trendlens.session import work_dir
 
 ORDER = 4
 KIND_BITS = 6
+#: Characters of typical cost in the average of each text.
+TYPICAL_CHARS = 100
 #: Share of trusted texts, by language, that lie at or below the limit.
 QUANTILE = 0.999
 #: A language needs as many trusted texts for a limit of its own.
 LEAST_TRUSTED = 50
 
+@dataclass
+class CharacterModel:
+    log_probs: np.ndarray  # of the last character of every possible n-gram after the others
+    typical: float  # their mean over the trusted texts
+
+
 _MARKS = {" ": 52, "\n": 53, ".": 54, ",": 55, "'": 56, "-": 56}
 
 
@@ -89,8 +99,8 @@ def _discounts(counts: DataFrame) -> list[float]:
     return [min(i, max(0.0, i - (i + 1) * y * n[i + 1] / n[i])) for i in (1, 2, 3)]
 
 
-def train(trusted: DataFrame) -> np.ndarray:
-    """Log-probabilities of the last character of every possible n-gram after the others."""
+def train(trusted: DataFrame) -> CharacterModel:
+    """The model of all given texts; without any, each character is as likely as any other."""
     counts = count_ngrams(trusted).checkpoint()
     levels = [counts]
     for order in range(ORDER - 1, 0, -1):
@@ -102,23 +112,26 @@ def train(trusted: DataFrame) -> np.ndarray:
         off = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
         context = F.shiftright("gram", KIND_BITS)
         sums = level.groupBy(context.alias("context")).agg(F.sum("n").alias("total"), F.sum(off).alias("off"))
-        shares = level.withColumn("context", context).join(sums, "context").select("gram", ((F.col("n") - off) / F.col("total")).alias("share"), "context", (F.col("off") / F.col("total")).alias("weight")).toArrow()
+        shares = level.withColumn("context", context).join(sums, "context").select("gram", "n", ((F.col("n") - off) / F.col("total")).alias("share"), "context", (F.col("off") / F.col("total")).alias("weight")).toArrow()
         weights = np.ones(kinds ** (order - 1))
         weights[shares["context"].to_numpy()] = shares["weight"].to_numpy()
         shorter = np.tile(probabilities, kinds) if order > 1 else np.full(kinds, probabilities[0])
         probabilities = np.repeat(weights, kinds) * shorter
         probabilities[shares["gram"].to_numpy()] += shares["share"].to_numpy()
-    return np.log(probabilities).astype(np.float32)
+    logs, seen = np.log(probabilities).astype(np.float32), shares["n"].to_numpy()
+    return CharacterModel(logs, float((logs[shares["gram"].to_numpy()] * seen).sum() / seen.sum()) if len(seen) else float(logs[0]))
 
 
-def perplexities(docs: DataFrame, model: np.ndarray, into: str = "perplexity", drop: tuple[str, ...] = ()) -> DataFrame:
+def perplexities(docs: DataFrame, model: CharacterModel, into: str = "perplexity", drop: tuple[str, ...] = ()) -> DataFrame:
     """Add the perplexity of each ``text`` by character; null if it has fewer than four."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: Texts, rows: pa.RecordBatch) -> pa.Array:
         grams, first, last = _grams(texts)
-        logs, n = np.append(0.0, np.cumsum(shared.value[grams], dtype=np.float64)), last - first
-        return pa.array(np.exp(-(logs[last * (n > 0)] - logs[first * (n > 0)]) / np.maximum(n, 1)), mask=n == 0)
+        model, n = shared.value, last - first
+        sums = np.append(0.0, np.cumsum(model.log_probs[grams], dtype=np.float64))
+        logs = np.where(n > 0, sums[last * (n > 0)] - sums[first * (n > 0)], 0.0)
+        return pa.array(np.exp(-(logs + TYPICAL_CHARS * model.typical) / (n + TYPICAL_CHARS)), mask=n == 0)
 
     return annotate(docs, into, DoubleType(), score, drop=drop)
 
