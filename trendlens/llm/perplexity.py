@@ -2,11 +2,12 @@
 
 The n-grams of all trusted texts are counted task by task and summed by Spark; so are the continuation
 counts of the shorter ones. Joins of these counts, sharded by context, give each n-gram its discounted share
-and each context the weight of the shorter model. With 64 kinds of characters and n-grams of four, all
-probabilities fit in a table of a fixed 64 MB, whatever the corpus; tasks look up each n-gram there.
+and each context the weight of the shorter model. With 32 kinds of characters and n-grams of four, all
+probabilities fit in a table of a fixed 4 MB, whatever the corpus; tasks look up each n-gram there.
 
-A text is unusual if its perplexity lies above a quantile of the trusted texts in its language. So that a few
-characters can't make a short text unusual, each average also holds some characters of typical cost.
+A text is unusual if its perplexity lies above a quantile of the trusted texts in its language, or that of its
+worst stretch does: a few foul words don't show in the average of a long text. So that a few characters can't
+make a short text unusual, each average also holds some characters of typical cost.
 """
 
 from __future__ import annotations
@@ -18,22 +19,29 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import BinaryType, DoubleType, StructType
 
 from trendlens.llm.bit_table import among, bit_table
 from trendlens.llm.texts import Texts, annotate, chunks
 from trendlens.session import work_dir
 
 ORDER = 4
-KIND_BITS = 6
+KIND_BITS = 5
 #: Characters of typical cost in the average of each text.
 TYPICAL_CHARS = 100
-#: Share of trusted texts, by language, that lie at or below the limit.
+#: Characters in a stretch.
+STRETCH_CHARS = 12
+#: Share of trusted texts, by language, that lie at or below each limit.
 QUANTILE = 0.999
 #: A language needs as many trusted texts for a limit of its own.
 LEAST_TRUSTED = 50
+#: The languages with the most trusted texts that get limits of their own.
+MAX_LANGUAGES = 100
+
+SCORES = StructType().add("perplexity", DoubleType()).add("worst", DoubleType())
 
 @dataclass
 class CharacterModel:
@@ -41,19 +49,17 @@ class CharacterModel:
     typical: float  # their mean over the trusted texts
 
 
-_MARKS = {" ": 52, "\n": 53, ".": 54, ",": 55, "'": 56, "-": 56}
-
-
 @lru_cache(maxsize=1)
 def _kinds() -> np.ndarray:
-    """The kind of each character up to U+FFFF: ASCII letters have their own, others share one by category."""
+    """The kind of each character up to U+FFFF: 26 for letters without their marks, and six for the rest."""
 
     def kind(c: str) -> int:
-        if c.isascii() and c.isalpha():
-            return ord(c) - 97 if c.islower() else ord(c) - 65 + 26
-        group = unicodedata.category(c)[0]
-        latin = group == "L" and unicodedata.normalize("NFD", c)[0].isascii()
-        return _MARKS.get(c, 57 if latin else {"L": 58, "N": 59, "P": 60, "S": 61, "Z": 62}.get(group, 63))
+        group, base = unicodedata.category(c), unicodedata.normalize("NFD", c)[0]
+        if group == "Lu":
+            return 26
+        if group[0] == "L":
+            return (ord(base) - ord("a")) % 26
+        return {" ": 27, "\n": 28, ".": 29, ",": 29}.get(c, 30 if group[0] == "N" else 31)
 
     return np.array([kind(chr(x)) for x in range(1 << 16)], np.uint32)
 
@@ -122,8 +128,11 @@ def train(trusted: DataFrame) -> CharacterModel:
     return CharacterModel(logs, float((logs[shares["gram"].to_numpy()] * seen).sum() / seen.sum()) if len(seen) else float(logs[0]))
 
 
-def perplexities(docs: DataFrame, model: CharacterModel, into: str = "perplexity", drop: tuple[str, ...] = ()) -> DataFrame:
-    """Add the perplexity of each ``text`` by character; null if it has fewer than four."""
+def perplexities(docs: DataFrame, model: CharacterModel, into: str = "scores", drop: tuple[str, ...] = ()) -> DataFrame:
+    """Add the ``perplexity`` of each ``text`` by character and that of its ``worst`` stretch.
+
+    Both are null if the text has fewer than four characters.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: Texts, rows: pa.RecordBatch) -> pa.Array:
@@ -131,36 +140,58 @@ def perplexities(docs: DataFrame, model: CharacterModel, into: str = "perplexity
         model, n = shared.value, last - first
         sums = np.append(0.0, np.cumsum(model.log_probs[grams], dtype=np.float64))
         logs = np.where(n > 0, sums[last * (n > 0)] - sums[first * (n > 0)], 0.0)
-        return pa.array(np.exp(-(logs + TYPICAL_CHARS * model.typical) / (n + TYPICAL_CHARS)), mask=n == 0)
+        whole = np.exp(-(logs + TYPICAL_CHARS * model.typical) / (n + TYPICAL_CHARS))
+        width = np.minimum(n, STRETCH_CHARS)
+        least = [(sums[a + w : b + 1] - sums[a : b + 1 - w]).min() for a, b, w in zip(first, last, width, strict=True)]
+        worst = np.exp(-(np.where(n > 0, least, 0.0) + (STRETCH_CHARS - width) * model.typical) / STRETCH_CHARS)
+        return pa.StructArray.from_arrays([pa.array(whole, mask=n == 0), pa.array(worst, mask=n == 0)], names=SCORES.names)
 
-    return annotate(docs, into, DoubleType(), score, drop=drop)
+    return annotate(docs, into, SCORES, score, drop=drop)
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with one of the ids; most others are left out before the join moves texts."""
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``text`` of the rows of ``docs`` with one of the ids.
+
+    Most other rows are left out before the join, and the join moves compressed texts.
+    """
     table = bit_table(ids.select(F.xxhash64("doc_id").alias("h")), "h")
-    hashed = docs.withColumn("h", F.xxhash64("doc_id"))
 
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = zstandard.ZstdCompressor()
+        for batch in batches:
+            picked = batch.filter(pa.array(among(table.value, batch.column("h").to_numpy().view(np.uint64))))
+            packed = pa.array([codec.compress(x.encode()) for x in picked.column("text").to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([picked.column("doc_id"), packed], names=["doc_id", "packed"])
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = zstandard.ZstdDecompressor()
         for batch in batches:
-            yield batch.filter(pa.array(among(table.value, batch.column("h").to_numpy().view(np.uint64))))
+            for part in range(0, len(batch), 1000):
+                packed = batch.column("packed").slice(part, 1000).to_pylist()
+                yield pa.RecordBatch.from_arrays([pa.array([codec.decompress(x).decode() for x in packed], pa.string())], names=["text"])
 
-    return hashed.mapInArrow(pick, hashed.schema).join(ids, "doc_id", "left_semi").drop("h")
+    hashed = docs.where(F.col("text").isNotNull()).select("doc_id", "text", F.xxhash64("doc_id").alias("h"))
+    packed = hashed.mapInArrow(pack, StructType([docs.schema["doc_id"]]).add("packed", BinaryType()))
+    return packed.join(ids, "doc_id", "left_semi").select("packed").mapInArrow(unpack, "text string")
 
 
 def judge_perplexity(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE) -> DataFrame:
-    """Per row of ``docs`` (``doc_id``, ``text``, ``lang``): ``doc_id``, ``lang``, ``perplexity``, ``most`` and ``kept``.
+    """Per row of ``docs`` (``doc_id``, ``text``, ``lang``): its ``perplexity``, that of its ``worst`` stretch, and ``kept``.
 
-    The model learns from the documents whose ids are in ``trusted``. ``most`` is the quantile of their
-    perplexities in the language, or in all languages where there are few. Texts without a perplexity aren't
-    kept; if nothing is trusted, nothing has a limit and all others are kept.
+    The model learns from the documents whose ids are in ``trusted``. ``most`` and ``most_worst`` are the limits,
+    quantiles of the trusted texts in the language, or in all languages where there are few. Texts without a
+    perplexity aren't kept; if nothing is trusted, nothing has a limit and all others are kept.
     """
     work_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text", "lang")
-    scored = perplexities(docs, train(_only(docs, trusted)), drop=("text",)).checkpoint()
+    model = train(_texts_of(docs, trusted))
+    scored = perplexities(docs, model, drop=("text",)).select("doc_id", "lang", "scores.*").checkpoint()
     known = scored.join(trusted, "doc_id", "left_semi").where("perplexity is not null")
-    limit = F.percentile_approx("perplexity", quantile, 10000)
-    overall = known.agg(limit.alias("limit")).first()["limit"]
-    own = known.where("lang is not null").groupBy("lang").agg(limit.alias("most"), F.count("*").alias("n")).where(F.col("n") >= LEAST_TRUSTED)
-    judged = scored.join(own.select("lang", "most"), "lang", "left").withColumn("most", F.coalesce("most", F.lit(overall).cast("double"), F.lit(float("inf"))))
-    return judged.select("doc_id", "lang", "perplexity", "most", F.coalesce(F.col("perplexity") <= F.col("most"), F.lit(False)).alias("kept"))
+    limits = [F.percentile_approx(x, quantile, 10000).alias(name) for x, name in (("perplexity", "most"), ("worst", "most_worst"))]
+    overall = known.agg(*limits).first()
+    own = known.where("lang is not null").groupBy("lang").agg(*limits, F.count("*").alias("n"))
+    own = own.where(F.col("n") >= LEAST_TRUSTED).orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES).drop("n")
+    limit = lambda name: F.coalesce(F.col(name), F.lit(overall[name]).cast("double"), F.lit(float("inf"))).alias(name)
+    judged = scored.join(F.broadcast(own), "lang", "left").select("doc_id", "lang", "perplexity", "worst", limit("most"), limit("most_worst"))
+    kept = (F.col("perplexity") <= F.col("most")) & (F.col("worst") <= F.col("most_worst"))
+    return judged.withColumn("kept", F.coalesce(kept, F.lit(False)))
