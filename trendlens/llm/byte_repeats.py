@@ -1,6 +1,6 @@
 """Removal of long byte strings that occur more than once in the corpus.
 
-Every string of 400 bytes is represented by one anchor, the part of 200 bytes with the least hash, so equal
+Every string of 400 bytes is represented by one anchor, the part of 300 bytes with the least hash, so equal
 strings have equal anchors wherever they lie. Anchors that occur twice or more mark where the corpus can
 repeat; there the strings are compared in full.
 """
@@ -9,16 +9,17 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
 from trendlens.llm.bit_table import among, bit_table
 from trendlens.llm.repeats import Segments, covered, repeated_spans, runs
-from trendlens.llm.texts import Texts, annotate, byte_spans, scan, signed
+from trendlens.llm.texts import Texts, annotate, byte_spans, compressed, free_shuffles, scan, signed
 
 WIDTH = 400
-ANCHOR = 200
+ANCHOR = 300
 
 CUT = StructType().add("n_bytes", LongType()).add("n_removed", LongType()).add("n_spans", LongType()).add("kept", BinaryType())
 
@@ -47,6 +48,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     """Per ``text_id`` of ``docs``: spans of bytes whose strings of 400 start at other places too."""
     anchors = scan(docs, "anchor long", lambda texts, rows: [signed(_segments(texts).anchor)])
     repeated = bit_table(anchors.groupBy("anchor").count().where("count > 1"), "anchor")
+    free_shuffles(docs.sparkSession)
 
     def segments(texts: Texts) -> Segments:
         s = _segments(texts)
@@ -66,17 +68,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     spans = find_repeats(named.select("text_id", F.col("text_id").alias("doc_id"), "text"))
 
     def cut(texts: Texts, rows: pa.RecordBatch) -> pa.Array:
-        removed, parts, kept = [], [], []
-        for text, found in zip(texts.each(), rows.column(rows.schema.get_field_index("spans")), strict=True):
+        sizes, removed, parts, kept = [], [], [], []
+        for packed, found in zip(texts.each(), rows.column(rows.schema.get_field_index("spans")), strict=True):
+            text = zstandard.decompress(packed)
             gone = covered(found.as_py(), len(text))
+            sizes.append(len(text))
             removed.append(int(gone.sum()))
             parts.append(int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()))
             kept.append(np.frombuffer(text, np.uint8)[~gone].tobytes())
-        columns = [pa.array(np.diff(texts.offsets)), pa.array(removed, pa.int64()), pa.array(parts, pa.int64()), pa.array(kept, pa.binary())]
+        columns = [pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(parts, pa.int64()), pa.array(kept, pa.binary())]
         return pa.StructArray.from_arrays(columns, names=CUT.names)
 
-    joined = named.drop("spans").join(spans, "text_id", "left").drop("text_id")
-    cut_texts = annotate(joined, "cut", CUT, cut, drop=("text", "spans"))
+    joined = compressed(named.drop("spans")).join(spans, "text_id", "left").drop("text_id")
+    cut_texts = annotate(joined, "cut", CUT, cut, text="packed", drop=("packed", "spans"))
     return cut_texts.drop(*CUT.names).select("*", "cut.*").drop("cut")
 
 

@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
 
 from trendlens.llm.texts import ALPHANUMERIC, Texts, annotate, chunks, lists
+from trendlens.session import work_dir
 
 WINDOW_WORDS = 13
 #: Benchmark text in a block.
 BLOCK_BYTES = 32 << 20
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
 
 MATCHES = StructType().add("n_words", LongType()).add("items", ArrayType(StringType())).add("starts", ArrayType(IntegerType())).add("lengths", ArrayType(IntegerType()))
 
@@ -137,6 +138,7 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORD
 
         docs = annotate(docs, into, MATCHES, match, drop=drop if final else (), size=SHARD_BYTES)
         if not final:
+            work_dir(spark)
             docs = docs.checkpoint()
     return docs
 

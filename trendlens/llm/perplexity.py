@@ -22,10 +22,10 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DoubleType, StructType
+from pyspark.sql.types import DoubleType, StructType
 
 from trendlens.llm.bit_table import among, bit_table
-from trendlens.llm.texts import Texts, annotate, chunks
+from trendlens.llm.texts import Texts, annotate, chunks, compressed
 from trendlens.session import work_dir
 
 ORDER = 4
@@ -74,7 +74,8 @@ def _grams(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     begins = np.zeros(len(texts.data) + 1, np.int64)
     np.cumsum((texts.data & 0xC0) != 0x80, out=begins[1:])
     places = begins[texts.offsets]
-    return grams, places[:-1], np.maximum(places[:-1], places[1:] - ORDER + 1)
+    first = np.minimum(places[:-1], len(grams))
+    return grams, first, np.maximum(first, places[1:] - ORDER + 1)
 
 
 def count_ngrams(docs: DataFrame) -> DataFrame:
@@ -156,22 +157,17 @@ def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """
     table = bit_table(ids.select(F.xxhash64("doc_id").alias("h")), "h")
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = zstandard.ZstdCompressor()
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            picked = batch.filter(pa.array(among(table.value, batch.column("h").to_numpy().view(np.uint64))))
-            packed = pa.array([codec.compress(x.encode()) for x in picked.column("text").to_pylist()], pa.binary())
-            yield pa.RecordBatch.from_arrays([picked.column("doc_id"), packed], names=["doc_id", "packed"])
+            yield batch.filter(pa.array(among(table.value, batch.column("h").to_numpy().view(np.uint64))))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = zstandard.ZstdDecompressor()
         for batch in batches:
-            for part in range(0, len(batch), 1000):
-                packed = batch.column("packed").slice(part, 1000).to_pylist()
-                yield pa.RecordBatch.from_arrays([pa.array([codec.decompress(x).decode() for x in packed], pa.string())], names=["text"])
+            for texts in chunks(batch.column("packed")):
+                yield pa.RecordBatch.from_arrays([pa.array([zstandard.decompress(x).decode() for x in texts.each()], pa.string())], names=["text"])
 
     hashed = docs.where(F.col("text").isNotNull()).select("doc_id", "text", F.xxhash64("doc_id").alias("h"))
-    packed = hashed.mapInArrow(pack, StructType([docs.schema["doc_id"]]).add("packed", BinaryType()))
+    packed = compressed(hashed.mapInArrow(pick, hashed.schema))
     return packed.join(ids, "doc_id", "left_semi").select("packed").mapInArrow(unpack, "text string")
 
 

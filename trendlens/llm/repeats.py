@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.llm.bit_table import among, bit_table
-from trendlens.llm.texts import Spans, Texts, mixed, scan, signed
+from trendlens.llm.texts import Spans, Texts, free_shuffles, mixed, scan, signed
 from trendlens.session import work_dir
 
 
@@ -51,42 +51,58 @@ def _both(segment: np.ndarray, document: np.ndarray) -> np.ndarray:
 
 
 def repeated_spans(docs: DataFrame, segments: Callable[[Texts], Segments], width: int, earlier_only: bool) -> DataFrame:
-    """Per ``text_id`` of ``docs`` (``text_id``, ``doc_id``, ``text``, none but the text null): the ``spans`` that windows found elsewhere cover.
+    """Per ``text_id``: the ``spans`` that windows found elsewhere cover, each as start * 2 ** 32 + end.
 
-    With ``earlier_only``, a window counts if a document with a smaller ``doc_id`` has it; otherwise, if it
-    starts at any other place, in the same text or another.
+    ``docs`` has ``text_id``, ``doc_id`` and ``text``, and only texts can be null. With ``earlier_only``, a window
+    counts if a document with a smaller ``doc_id`` has it; otherwise, if it starts at any other place, in the
+    same text or another.
+
+    The texts are read anew for each step, which costs less than to store what a step finds in them.
     """
     work_dir(docs.sparkSession)
+    owners = lambda rows: [rows.column(x).to_numpy(zero_copy_only=False) for x in ("text_id", "doc_id")]
 
     def list_segments(texts: Texts, rows: pa.RecordBatch) -> list[np.ndarray]:
         s = segments(texts)
-        whole = s.symbols.hashes(s.first, s.last + width)
-        owner = [rows.column(x).to_numpy(zero_copy_only=False)[s.text] for x in ("text_id", "doc_id")]
-        return [*owner, s.first - s.origin, s.last - s.origin, signed(s.anchor), signed(whole)]
-
-    rows = scan(docs, "text_id long, doc_id long, first long, last long, anchor long, whole long", list_segments).checkpoint()
-    kinds = rows.groupBy("anchor", "whole").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc")).checkpoint()
-    # Segments that other segments with the same anchor may share in part.
-    mixed_groups = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("n").alias("fewest"), F.min("doc").alias("least"), F.max("doc").alias("most"))
-    unsettled = (F.col("least") < F.col("most")) if earlier_only else (F.col("fewest") == 1)
-    unsettled = mixed_groups.where((F.col("kinds") > 1) & unsettled).select("anchor")
-    table = bit_table(_hashed(kinds.join(unsettled, "anchor").select("whole", "doc")), "both")
+        return [owners(rows)[1][s.text], signed(s.anchor), signed(s.symbols.hashes(s.first, s.last + width))]
+
+    kinds = scan(docs, "doc_id long, anchor long, whole long", list_segments).groupBy("anchor", "whole").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc")).checkpoint()
+    # Segments that others with the same anchor may share in part; one document stands for each kind.
+    groups = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("n").alias("fewest"), F.min("doc").alias("least"), F.max("doc").alias("most"))
+    free_shuffles(docs.sparkSession)
+    unsettled = groups.where((F.col("kinds") > 1) & (F.expr("least < most") if earlier_only else F.expr("fewest = 1"))).select("anchor")
+    partial = bit_table(_hashed(kinds.join(unsettled, "anchor").select("whole", "doc")), "both")
+
+    def windows(s: Segments, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of the segments in question: their numbers, and the start and hash of each window."""
+        asked = np.flatnonzero(among(partial.value, _both(s.symbols.hashes(s.first, s.last + width), documents[s.text])))
+        length = (s.last - s.first + 1)[asked]
+        starts = np.arange(length.sum()) + np.repeat(s.first[asked] - np.cumsum(length) + length, length)
+        return np.repeat(asked, length), starts, s.symbols.hashes(starts, starts + width)
 
     def list_windows(texts: Texts, rows: pa.RecordBatch) -> list[np.ndarray]:
-        s = segments(texts)
-        ids, documents = (rows.column(x).to_numpy(zero_copy_only=False) for x in ("text_id", "doc_id"))
-        open_ = among(table.value, _both(s.symbols.hashes(s.first, s.last + width), documents[s.text]))
-        first, length = s.first[open_], (s.last - s.first + 1)[open_]
-        owner = np.repeat(np.flatnonzero(open_), length)
-        start = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length) + np.repeat(first, length)
-        return [ids[s.text[owner]], documents[s.text[owner]], start - s.origin[owner], signed(s.symbols.hashes(start, start + width))]
-
-    windows = scan(docs, "text_id long, doc_id long, first long, window long", list_windows).checkpoint()
-    counts = windows.groupBy("window").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc")).where("n > 1").checkpoint()
-    found = (F.col("r.doc_id") > F.col("k.doc")) if earlier_only else (F.col("n") > 1)
-    whole = rows.alias("r").join(kinds.where("n > 1").alias("k"), ["anchor", "whole"]).where(found).select("r.text_id", "r.first", "r.last")
-    single = windows.alias("r").join(counts.alias("k"), "window").where(found).select("r.text_id", "r.first", F.col("r.first").alias("last"))
-    return whole.union(single).groupBy("text_id").agg(F.collect_list(F.struct("first", (F.col("last") + width).alias("end"))).alias("spans"))
+        s, documents = segments(texts), owners(rows)[1]
+        owner, _, hashes = windows(s, documents)
+        return [documents[s.text[owner]] * earlier_only, signed(hashes)]
+
+    single = scan(docs, "doc_id long, whole long", list_windows).groupBy("whole").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc"))
+    shared = kinds.select("whole", "n", "doc").union(single).where("n > 1").groupBy("whole").agg(F.min("doc").alias("doc")).checkpoint()
+    known = bit_table(shared, "whole")
+    free_shuffles(docs.sparkSession)
+
+    def list_spans(texts: Texts, rows: pa.RecordBatch) -> list[np.ndarray]:
+        s, (ids, documents) = segments(texts), owners(rows)
+        owner, starts, hashes = windows(s, documents)
+        owner, first, last = np.append(np.arange(len(s.first)), owner), np.append(s.first, starts), np.append(s.last, starts)
+        hashes = np.append(s.symbols.hashes(s.first, s.last + width), hashes)
+        found = among(known.value, hashes)
+        owner, begins = owner[found], s.origin[owner[found]]
+        return [ids[s.text[owner]], documents[s.text[owner]] * earlier_only, ((first[found] - begins) << 32) + last[found] + width - begins, signed(hashes[found])]
+
+    spans = scan(docs, "text_id long, doc_id long, span long, whole long", list_spans).join(shared, "whole")
+    if earlier_only:
+        spans = spans.where("doc_id > doc")
+    return spans.groupBy("text_id").agg(F.collect_list("span").alias("spans"))
 
 
 def _hashed(pairs: DataFrame) -> DataFrame:
@@ -99,11 +115,11 @@ def _hashed(pairs: DataFrame) -> DataFrame:
     return pairs.mapInArrow(run, "both long")
 
 
-def covered(spans: list[dict] | None, length: int) -> np.ndarray:
+def covered(spans: list[int] | None, length: int) -> np.ndarray:
     """Which of ``length`` symbols lie in one of the spans."""
     edges = np.zeros(length + 1, np.int64)
-    if spans is not None and len(spans):
-        both = np.array([(x["first"], x["end"]) for x in spans])
-        np.add.at(edges, both[:, 0], 1)
-        np.add.at(edges, both[:, 1], -1)
+    if spans:
+        both = np.array(spans, np.int64)
+        np.add.at(edges, both >> 32, 1)
+        np.add.at(edges, both & 0xFFFFFFFF, -1)
     return np.cumsum(edges[:-1]) > 0

@@ -6,6 +6,7 @@ that per-word work runs in numpy instead of a Python loop. A null text counts as
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
@@ -13,8 +14,9 @@ from functools import cached_property, lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType, StructField, StructType
+import zstandard
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import BinaryType, DataType, StructField, StructType
 
 #: Bytes of text that are turned into arrays at once; a longer document is taken alone.
 CHUNK_BYTES = 1 << 20
@@ -131,7 +133,7 @@ def byte_spans(texts: Texts) -> Spans:
 def chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[Texts]:
     """The texts of a column in order, cut between texts so that a chunk has about ``size`` bytes."""
     if column.null_count:
-        column = pc.fill_null(column, "")
+        column = pc.fill_null(column, b"" if pa.types.is_binary(column.type) else "")
     kind = np.int64 if pa.types.is_large_string(column.type) or pa.types.is_large_binary(column.type) else np.int32
     if not len(column):
         return
@@ -182,23 +184,38 @@ def annotate(
                 rows = batch.slice(texts.rows.start, len(texts))
                 made = function(texts, rows)
                 yield pa.RecordBatch.from_arrays([*(rows.column(i) for i in kept), made], names=schema.names)
+            pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 
 
 def scan(df: DataFrame, schema: str, function: Callable[[Texts, pa.RecordBatch], list[np.ndarray]], text: str = "text", size: int = CHUNK_BYTES) -> DataFrame:
-    """New rows of the given schema, any number for each text, from the columns that ``function`` returns."""
+    """New rows of whole numbers, any number for each text, from the columns that ``function`` returns."""
     place = df.columns.index(text)
-    names = [x.split()[0] for x in schema.split(",")]
+    fields = [x.split() for x in schema.split(",")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in chunks(batch.column(place), size):
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in function(texts, batch.slice(texts.rows.start, len(texts)))], names=names)
+                made = function(texts, batch.slice(texts.rows.start, len(texts)))
+                arrays = [pa.array(x, pa.int32() if kind == "int" else pa.int64()) for x, (_, kind) in zip(made, fields, strict=True)]
+                yield pa.RecordBatch.from_arrays(arrays, names=[name for name, _ in fields])
 
     return df.mapInArrow(run, schema)
 
 
+def compressed(df: DataFrame, into: str = "packed", text: str = "text") -> DataFrame:
+    """Put compressed texts into column ``into`` in place of ``text``, for joins that move whole texts."""
+    compress = lambda texts, rows: pa.array([zstandard.compress(x) for x in texts.each()], pa.binary())
+    return annotate(df, into, BinaryType(), compress, text=text, drop=(text,))
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps; it does so when the driver's JVM collects garbage."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def signed(hashes: np.ndarray) -> np.ndarray:
     """64-bit hashes as Spark's longs."""
     return hashes.view(np.int64)

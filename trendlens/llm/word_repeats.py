@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
 from trendlens.llm.bit_table import among, bit_table
 from trendlens.llm.repeats import Segments, covered, repeated_spans, runs
-from trendlens.llm.texts import NOT_SPACE, Spans, Texts, annotate, scan, signed
+from trendlens.llm.texts import NOT_SPACE, Spans, Texts, annotate, compressed, scan, signed
 
 WIDTH = 50
 BLOCK = WIDTH // 2
@@ -78,13 +79,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     def cut(texts: Texts, rows: pa.RecordBatch) -> pa.Array:
         n, removed, kept = [], [], []
-        for text, found in zip(texts.each(), rows.column("spans"), strict=True):
-            words = text.split()
+        for packed, found in zip(texts.each(), rows.column("spans"), strict=True):
+            words = zstandard.decompress(packed).split()
             gone = covered(found.as_py(), len(words))
             n.append(len(words))
             removed.append(int(gone.sum()))
             kept.append(b" ".join(x for x, y in zip(words, gone.tolist(), strict=True) if not y))
         return pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary())], names=CUT.names)
 
-    joined = named.join(spans, "text_id", "left").select("doc_id", "text", "spans")
-    return annotate(joined, "cut", CUT, cut, drop=("text", "spans")).select("doc_id", "cut.*")
+    joined = compressed(named).join(spans, "text_id", "left").select("doc_id", "packed", "spans")
+    return annotate(joined, "cut", CUT, cut, text="packed", drop=("packed", "spans")).select("doc_id", "cut.*")
