@@ -174,15 +174,17 @@ def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def judge_perplexity(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE) -> DataFrame:
     """Per row of ``docs`` (``doc_id``, ``text``, ``lang``): its ``perplexity``, that of its ``worst`` stretch, and ``kept``.
 
-    The model learns from the documents whose ids are in ``trusted``. ``most`` and ``most_worst`` are the limits,
+    The model learns from four fifths of the documents whose ids are in ``trusted``; the others, which it hasn't
+    seen, give the limits. ``most`` and ``most_worst`` are the limits,
     quantiles of the trusted texts in the language, or in all languages where there are few. Texts without a
     perplexity aren't kept; if nothing is trusted, nothing has a limit and all others are kept.
     """
     work_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text", "lang")
-    model = train(_texts_of(docs, trusted))
+    set_apart = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = train(_texts_of(docs, trusted.where(~set_apart)))
     scored = perplexities(docs, model, drop=("text",)).select("doc_id", "lang", "scores.*").checkpoint()
-    known = scored.join(trusted, "doc_id", "left_semi").where("perplexity is not null")
+    known = scored.join(trusted.where(set_apart), "doc_id", "left_semi").where("perplexity is not null")
     limits = [F.percentile_approx(x, quantile, 10000).alias(name) for x, name in (("perplexity", "most"), ("worst", "most_worst"))]
     overall = known.agg(*limits).first()
     own = known.where("lang is not null").groupBy("lang").agg(*limits, F.count("*").alias("n"))
