@@ -73,3 +73,29 @@ def test_dedupe_keeps_first_arrival_and_is_idempotent(spark):
     assert sum(g[3] for g in got) == len(rows)
     twice = sorted((r.seq_no, r.copies) for r in dedupe_feed_messages(once.drop("copies")).collect())
     assert twice == [(2, 1), (4, 1), (5, 1)]
+
+
+def test_only_whole_json_values_are_accepted(spark):
+    """Messages made up for this test."""
+    expected = {
+        '{"text":"a"}\n': None, '{"text":"a"}\r\n': None, ' {"text":"a"}\t': None, '{"text":"a"}{"text":"b"}': "malformed", '{"text":"a"}}': "malformed",
+        '{"text":"a"} // c}': "malformed", "null x": "malformed", "5 6": "malformed", "1],[2": "malformed", "5": "not_object", "[1]": "not_object", "": "malformed",
+    }
+    from trendlens.sources import feed as messages
+
+    df = spark.createDataFrame([(x,) for x in expected], "value string")
+    assert {r.value: r.reason for r in messages.classify(df).select("value", "reason").collect()} == expected
+
+
+def test_created_at_needs_a_weekday(spark):
+    from trendlens.sources.feed import _created_at
+
+    df = spark.createDataFrame([("Mon May 04 01:18:21 +0000 2026",), ("XXXXMay 04 01:18:21 +0000 2026",)], "s string")
+    assert [r[0] is not None for r in df.select(_created_at(df.s)).collect()] == [True, False]
+
+
+def test_terms_end_at_letters_of_any_plane(spark):
+    from trendlens.functions.text import mentions_any
+
+    df = spark.createDataFrame([("𝐀#covid",), ("x #covid",), ("😀#covid",), ("#covid",)], "s string")
+    assert [r[0] for r in df.select(mentions_any(df.s, ["#covid"])).collect()] == [False, True, True, True]

@@ -57,7 +57,8 @@ def java_quote(term: str) -> str:
 def mention_pattern(terms: list[str]) -> str:
     """Java regex matching any term at word edges: not preceded or followed by a letter/digit/_."""
     alts = "|".join(java_quote(t.lower()) for t in sorted(set(terms), key=lambda s: (-len(s), s)))
-    return f"(?<!{_WORD_CHAR})(?:{alts})(?!{_WORD_CHAR})"
+    # A letter beyond U+FFFF takes two places before the term.
+    return f"(?<!{_WORD_CHAR}{{1,2}})(?:{alts})(?!{_WORD_CHAR})"
 
 
 def mentions_any(text: Column, terms: list[str]) -> Column:

@@ -46,23 +46,21 @@ def classify(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``_v`` (parsed variant, null when malformed) and ``reason`` (null when accepted)."""
     allow_duplicate_json_keys(df.sparkSession)
     raw = F.col(value_col)
-    trimmed = F.rtrim(raw)
-    parsed = F.try_parse_json(raw)
-    # The variant parser stops after the first complete value; a well-formed document must end
-    # where that value ends, so an object must close with '}' and an array with ']'.
+    # The variant parser stops after the first complete value and ignores what follows. A value is valid
+    # JSON exactly when it also parses as the only element of an array and as the only member of an object.
+    alone = (
+        F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]"))).isNotNull()
+        & F.try_parse_json(F.concat(F.lit('{"k":'), raw, F.lit("}"))).isNotNull()
+    )
+    parsed = F.when(alone, F.try_parse_json(raw))
     # The parse runs inside a generator: filters on the reason then stay above it instead of being
     # pushed below with the parse copied into every condition that reads the parsed value.
     out = df.select("*", F.inline(F.array(F.struct(parsed.alias("_v")))))
     top = _kind(F.col("_v"))
     text_kind = _kind(F.try_variant_get(F.col("_v"), "$.text", "variant"))
-    complete = (
-        F.when(top.startswith("OBJECT"), trimmed.endswith("}"))
-        .when(top.startswith("ARRAY"), trimmed.endswith("]"))
-        .otherwise(F.lit(True))
-    )
     # A missing key reads as SQL NULL; a JSON null reads as a variant of kind VOID.
     reason = (
-        F.when(F.col("_v").isNull() | ~complete, F.lit("malformed"))
+        F.when(F.col("_v").isNull(), F.lit("malformed"))
         .when(~top.startswith("OBJECT"), F.lit("not_object"))
         .when(text_kind.isNull(), F.lit("no_text"))
         .when(text_kind != "STRING", F.lit("text_not_string"))
@@ -76,8 +74,9 @@ def _number(v: Column, path: str) -> Column:
 
 
 def _created_at(s: Column) -> Column:
-    # 'Mon May 04 01:18:21 +0000 2026': the weekday is skipped, the rest parsed with its offset.
-    return F.try_to_timestamp(F.substring(s, 5, 1 << 20), F.lit("MMM dd HH:mm:ss Z yyyy"))
+    # 'Mon May 04 01:18:21 +0000 2026': a weekday, which Spark can't parse, and the rest with its offset.
+    rest = F.try_to_timestamp(F.substring(s, 5, 1 << 20), F.lit("MMM dd HH:mm:ss Z yyyy"))
+    return F.when(s.rlike("^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) "), rest)
 
 
 def extract_posts(classified: DataFrame) -> DataFrame:
