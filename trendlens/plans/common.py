@@ -11,6 +11,7 @@ from trendlens.sources.tables import (
     ScoringRules,
     Topic,
     load_rules,
+    UNLISTED,
     load_topics,
     read_table,
     watch_terms,
@@ -71,6 +72,11 @@ def topics(spark: SparkSession, tables_dir: str) -> list[Topic]:
                                        read_table(spark, tables_dir, "topics")))
 
 
+def reported(topics: list[Topic]) -> list[Topic]:
+    """The topics that the table ``topics`` names; others are tagged, but have no row in reports."""
+    return [t for t in topics if t.display_order < UNLISTED]
+
+
 def rules(spark: SparkSession, tables_dir: str) -> ScoringRules:
     return _cached(spark, tables_dir, ("sentiment_rules",), ("rules",),
                    lambda: load_rules(read_table(spark, tables_dir, "sentiment_rules")))

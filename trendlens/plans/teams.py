@@ -51,7 +51,7 @@ def count_topic_polarity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def team_sentiment_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sentiment report: per configured topic (display name) the three line counts, total, net
     and the average label, zeros for topics without lines."""
-    return P.topic_report(count_topic_polarity(spark, tables_dir), common.topics(spark, tables_dir))
+    return P.topic_report(count_topic_polarity(spark, tables_dir), common.reported(common.topics(spark, tables_dir)))
 
 
 def daily_topic_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def post_level_topic_sentiment(spark: SparkSession, tables_dir: str) -> DataFram
     tagged = units.withColumn("topics", topics_of(F.lower("line"), topics)).where(F.size("topics") > 0)
     scored = score_lines(tagged, common.lexicon(spark, tables_dir), common.rules(spark, tables_dir))
     lab = P.label_polarity(scored).withColumn("topic", F.explode("topics"))
-    return P.topic_report(P.polarity_counts(lab), topics)
+    return P.topic_report(P.polarity_counts(lab), common.reported(topics))
 
 
 def polarity_indicator_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

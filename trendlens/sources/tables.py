@@ -60,6 +60,10 @@ class Topic:
     keywords: tuple[str, ...]
 
 
+#: Display order of topics without a row in the display table.
+UNLISTED = 1 << 30
+
+
 def load_topics(topic_keywords: DataFrame, topics: DataFrame | None = None) -> list[Topic]:
     """Topics with their keywords, in display order (topic id order when no display table)."""
     kw_rows = collect_bounded(topic_keywords.select("topic", "keyword").distinct(), MAX_TOPIC_KEYWORDS,
@@ -75,7 +79,7 @@ def load_topics(topic_keywords: DataFrame, topics: DataFrame | None = None) -> l
     names = set(keywords) | set(display)
     out = []
     for t in names:
-        name, order = display.get(t, (t, 1 << 30))
+        name, order = display.get(t, (t, UNLISTED))
         out.append(Topic(t, name, order, tuple(sorted(keywords.get(t, [])))))
     return sorted(out, key=lambda x: (x.display_order, x.topic))
 
