@@ -1,6 +1,7 @@
 """Laws the jobs must keep for any input, checked on generated rows."""
 
 import random
+import uuid
 from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
@@ -55,7 +56,7 @@ keys = st.text(st.characters(blacklist_characters="\t\r\n", blacklist_categories
 def test_snapshot_round_trip(spark, scratch, pairs):
     rows = [(k, n, i) for i, (k, n) in enumerate(pairs)]
     df = spark.createDataFrame(rows, "key string, n long, ord int")
-    writer = SnapshotWriter(f"{scratch}/snap-{random.random()}")
+    writer = SnapshotWriter(f"{scratch}/{uuid.uuid4().hex}")
     writer.write(df, 0)
     back = [(r.key, r.n) for r in writer.read(0).orderBy("line_no").collect()]
     assert back == [(k, n) for k, n, _ in rows]

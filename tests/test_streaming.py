@@ -3,6 +3,7 @@ import json
 from pyspark.sql import functions as F
 
 from trendlens.functions.sentiment import lexicon_dict
+from trendlens.plans.feed import relay_feed
 from trendlens.sources.feed import FEED_SCHEMA
 from trendlens.sources.snapshots import SnapshotWriter
 from trendlens.streaming import jobs
@@ -91,16 +92,36 @@ def test_windowed_trends_drop_messages_behind_the_watermark(spark, scratch):
     assert got == {(10, "#covid"): 1, (14, "#covid"): 1, (14, "#italia"): 1, (13, "#covid"): 1}
 
 
-def test_text_line_stream(spark, scratch):
-    # Plain newline-delimited files, the simplest landing format.
-    from trendlens.sources.feed import read_line_stream
-
-    folder = f"{scratch}/lines"
-    spark.createDataFrame([("#covid x",), ("y #italia #covid",)], "value string").coalesce(1).write.text(folder)
-    stream = read_line_stream(spark, folder)
-    hits = stream.select(F.explode(F.split(F.lower("line"), " ")).alias("tag")).where(F.col("tag").isin(WATCH))
-    out = f"{scratch}/out"
-    q = (hits.writeStream.format("parquet").option("path", out).option("checkpointLocation", f"{scratch}/ckpt")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    assert sorted(r.tag for r in spark.read.parquet(out).collect()) == ["#covid", "#covid", "#italia"]
+def test_jobs_read_the_lines_of_the_relay(spark, scratch):
+    texts = ["#covid ferrari is great", "#Italia\n\nred bull #covid \"ferrari\"", "ferrari untracked", '{"text":"#covid"} #covid']
+    _land(spark, f"{scratch}/feed", texts, 0)
+    _land(spark, f"{scratch}/feed", REJECTS, 10, raw=True)
+    relay_feed(spark.read.parquet(f"{scratch}/feed"), "trends", WATCH, f"{scratch}/rows", f"{scratch}/lines", f"{scratch}/rejects")
+    printed, now = [], {"availableNow": True}
+    paths = jobs.StreamPaths(f"{scratch}/ckpt", f"{scratch}/out")
+    jobs.run_line_trends(spark, f"{scratch}/lines", WATCH, paths, trigger=now, echo=printed.append).awaitTermination()
+    assert [(r.key, r.n) for r in SnapshotWriter(paths.output).read().orderBy("line_no").collect()] == [("#covid", 3), ("#italia", 1)]
+    assert printed[0].startswith("-----------") and printed[1:] == [f"{'#covid':<40} 3", f"{'#italia':<40} 1"]
+    printed.clear()
+    paths = jobs.StreamPaths(f"{scratch}/ckpt2", f"{scratch}/out2")
+    jobs.run_line_sentiment(spark, f"{scratch}/lines", TOPICS, lexicon_dict(lexicon_df(spark)), RULES, paths, trigger=now,
+                            echo=printed.append).awaitTermination()
+    want = {"ferrariPositive": 1, "ferrariNeutral": 1, "ferrariNegative": 0}
+    assert {r.key: r.n for r in SnapshotWriter(paths.output).read().collect()} == want
+    assert len(printed) == 4
+
+
+def test_finished_snapshots_stay_as_they_are(spark, scratch):
+    writer = SnapshotWriter(scratch, keep=2)
+    rows = spark.createDataFrame([("#covid", 1, 1)], "key string, n long, ord int")
+    writer.write(rows, 0)
+    writer.write(rows.withColumn("n", F.lit(9)), 0)
+    assert [r.n for r in writer.read(0).collect()] == [1]
+
+
+def test_logged_errors_do_not_stop_the_stream(spark, capsys):
+    def broken(df, batch_id):
+        raise ValueError("no space")
+
+    jobs.guarded(broken, "log")(spark.range(1), 7)
+    assert "batch 7 not published: ValueError: no space" in capsys.readouterr().out

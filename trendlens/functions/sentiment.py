@@ -16,7 +16,7 @@ The scorer gives each line a compound score in [-1, 1]:
 Everything except the lexicon lookup is line-local and runs as JVM array expressions
 (:func:`with_token_context`). The lookup has two forms that give equal scores:
 
-* tables – :func:`score_lines`: explode tokens, join the (size-checked, broadcast) lexicon twice
+* tables – :func:`score_lines`: explode tokens, join the lexicon twice
   (token, then word) and regroup per line with one partially aggregated shuffle;
 * streams – :func:`score_lines_stream`: a stateless Arrow-batched pandas UDF looks valences up in a
   broadcast dictionary, because a stream cannot regroup tokens and then aggregate again.
@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trendlens.sources.tables import MAX_BROADCAST_LEXICON, ScoringRules, bounded_lexicon, collect_bounded
+from trendlens.sources.tables import ScoringRules, lexicon_entries
 
 # Scale of a booster or dampener one, two and three words before the scored word.
 MODIFIER_SCALE = (1.0, 0.95, 0.9)
@@ -147,7 +147,7 @@ def score_lines(lines: DataFrame, lexicon: DataFrame, rules: ScoringRules, line_
     Each input row is one line; identical rows stay separate. Plan: per line, the tokens, their
     words and the words one, two and three places back are zipped into one array (built-in array
     functions, linear in the line length) -> explode to one row per token -> rule factors as plain
-    column expressions -> two broadcast hash joins with the lexicon (token, then word) -> partial
+    column expressions -> two joins with the lexicon (token, then word; broadcast as long as Spark finds it small) -> partial
     sum per line (map side, so the shuffle carries one row per line) -> final sum and compound. The
     line text itself is dropped once its tokens exist (unless ``keep_line``), so neither the exploded
     tokens nor the shuffle carry it.
@@ -158,6 +158,24 @@ def score_lines(lines: DataFrame, lexicon: DataFrame, rules: ScoringRules, line_
     by its multiplicity and the rows are emitted again that many times.
     """
     keep = [c for c in lines.columns if keep_line or c != line_col]
+    tok = lexicon_values(lines, lexicon, rules, line_col, keep)
+    # Grouping keys only (no first() over strings) keep this a hash aggregation with a map-side
+    # partial sum. Each copy of a line contributes max(n, 1) token rows (an empty line one row).
+    agg = tok.groupBy(*keep, "_lh1", "_lh2", "_n", "_excl").agg(F.sum("_vf").alias("_s"),
+                                                               F.count(F.lit(1)).alias("_rows"))
+    copies = (F.col("_rows") / F.greatest(F.col("_n"), F.lit(1))).cast("int")
+    scored = agg.select(*keep, compound_from_sum(F.col("_s") / copies, F.col("_excl")).alias("compound"),
+                        copies.alias("_copies"))
+    repeated = scored.select(*keep, "compound", F.explode(F.array_repeat(F.lit(1), F.col("_copies"))).alias("_c"))
+    return repeated.drop("_c")
+
+
+def lexicon_values(lines: DataFrame, lexicon: DataFrame, rules: ScoringRules, line_col: str, keep: list[str]) -> DataFrame:
+    """One row per token (one for a line without any) with what it adds to its line's sum, ``_vf``.
+
+    ``_entry`` is the lexicon entry that matched, null for none. The columns ``keep`` stay; ``_lh1`` and
+    ``_lh2`` are hashes of the line, ``_n`` its number of tokens and ``_excl`` its capped number of '!'.
+    """
     lowered = F.lower(F.col(line_col))
     df = lines.withColumn("_lh1", F.xxhash64(F.col(line_col))).withColumn("_lh2", F.hash(F.col(line_col)))
     df = df.withColumn("_toks", F.array_remove(F.split(lowered, " ", -1), ""))
@@ -183,29 +201,20 @@ def score_lines(lines: DataFrame, lexicon: DataFrame, rules: ScoringRules, line_
     tok = tok.select(*keep, "_lh1", "_lh2", "_n", "_excl", F.col("_t._toks").alias("token"),
                      F.col("_t._words").alias("word"),
                      boost.alias("boost"), negf.alias("negf"), butf.alias("butf"))
-    lex = bounded_lexicon(lexicon)
+    lex = lexicon_entries(lexicon)
     by_token = lex.select(F.col("token").alias("_lt"), F.col("valence").alias("_vt"))
     by_word = lex.select(F.col("token").alias("_lw"), F.col("valence").alias("_vw"))
     tok = tok.join(by_token, tok["token"] == by_token["_lt"], "left").join(
         by_word, tok["word"] == by_word["_lw"], "left"
     )
     v = F.coalesce(F.col("_vt"), F.col("_vw"), F.lit(0.0))
-    tok = tok.withColumn("_vf", token_value(v, F.col("boost"), F.col("negf"), F.col("butf")))
-    # Grouping keys only (no first() over strings) keep this a hash aggregation with a map-side
-    # partial sum. Each copy of a line contributes max(n, 1) token rows (an empty line one row).
-    agg = tok.groupBy(*keep, "_lh1", "_lh2", "_n", "_excl").agg(F.sum("_vf").alias("_s"),
-                                                               F.count(F.lit(1)).alias("_rows"))
-    copies = (F.col("_rows") / F.greatest(F.col("_n"), F.lit(1))).cast("int")
-    scored = agg.select(*keep, compound_from_sum(F.col("_s") / copies, F.col("_excl")).alias("compound"),
-                        copies.alias("_copies"))
-    repeated = scored.select(*keep, "compound", F.explode(F.array_repeat(F.lit(1), F.col("_copies"))).alias("_c"))
-    return repeated.drop("_c")
+    return tok.withColumns({"_vf": token_value(v, F.col("boost"), F.col("negf"), F.col("butf")),
+                            "_entry": F.coalesce("_lt", "_lw")})
 
 
 def lexicon_dict(lexicon: DataFrame) -> dict[str, float]:
-    """The lexicon as a driver-side dictionary, for the stream form; its size is checked."""
-    rows = collect_bounded(lexicon.select("token", "valence"), MAX_BROADCAST_LEXICON, "lexicon")
-    return {r["token"]: float(r["valence"]) for r in rows if r["token"] is not None}
+    """The lexicon as a dictionary for the stream form; each Python worker must be able to hold it."""
+    return {r["token"]: float(r["valence"]) for r in lexicon_entries(lexicon).collect()}
 
 
 def valence_udf(spark, lexicon: dict[str, float]):

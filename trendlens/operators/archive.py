@@ -14,10 +14,13 @@ POST_COLUMNS = ["post_id", "created_at", "author_id", "author_handle", "text", "
 
 
 def latest_post_versions(posts: DataFrame) -> DataFrame:
-    """One row per post: its most recently ingested row, plus ``versions`` (distinct ingest times)."""
+    """One row per post: its most recently ingested row, plus ``versions`` (distinct ingest times).
+
+    The set of ingest times keeps this at one shuffle with hash aggregation; a distinct count would take two.
+    """
     rest = [c for c in POST_COLUMNS if c not in ("post_id", "ingested_at")]
     best = F.max(F.struct("ingested_at", *rest)).alias("_b")
-    out = posts.groupBy("post_id").agg(best, F.count_distinct("ingested_at").alias("versions"))
+    out = posts.groupBy("post_id").agg(best, F.size(F.collect_set("ingested_at")).cast("long").alias("versions"))
     return out.select("post_id", *[F.col(f"_b.{c}").alias(c) for c in POST_COLUMNS if c != "post_id"], "versions") \
         .select(*POST_COLUMNS, "versions")
 

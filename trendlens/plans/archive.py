@@ -18,16 +18,28 @@ def latest_post_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_feed_into_posts(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Upsert accepted feed posts into the archive and write the merged archive as a table.
 
-    The merge is written to a fresh folder (``target`` or one below the shared work folder) and only
-    then read back, so a failed run leaves no half-written archive and re-running it is safe;
+    The merge is written to a new folder (``target`` or one below the shared work folder) and only
+    then read back, so the archive itself stays as it is and a failed run can be repeated;
     rejected feed messages go to a quarantine folder beside it instead of into the merge.
     """
     feed = read_table(spark, tables_dir, "feed_messages")
     target = target or new_work_path(spark, "merged-posts")
-    feed_src.quarantine_feed_rejects(feed).write.mode("overwrite").parquet(target + "-quarantine")
+    feed_src.quarantine_feed_rejects(feed).write.parquet(target + "-quarantine")
     versions = A.feed_versions(feed_src.parse_feed_messages_with_authors(feed))
     merged = A.merge_versions(read_table(spark, tables_dir, "posts"), versions)
-    merged.write.mode("overwrite").parquet(target)
+    merged.write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def apply_delete_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive without the posts that their authors deleted, by the delete notices in the feed.
+
+    All rows of a deleted post go, later versions included. What remains is written as a new table; the
+    archive itself stays as it is, so a failed run can be repeated.
+    """
+    deleted = feed_src.deleted_post_ids(read_table(spark, tables_dir, "feed_messages"))
+    target = new_work_path(spark, "posts-without-deleted")
+    read_table(spark, tables_dir, "posts").join(deleted, "post_id", "left_anti").select(*A.POST_COLUMNS).write.parquet(target)
     return spark.read.parquet(target)
 
 

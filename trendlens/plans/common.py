@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.operators.filters import filter_languages
-from trendlens.session import spread_if_narrow
+from trendlens.session import spread_rows
 from trendlens.sources.tables import (
     ScoringRules,
     Topic,
@@ -20,7 +20,7 @@ from trendlens.sources.tables import (
 
 def posts(spark: SparkSession, tables_dir: str, cols: list[str], english: bool = True,
           with_text: bool = True, spread: bool = True) -> DataFrame:
-    """Archive rows (optionally English only and with text), only ``cols``, spread over the cores.
+    """Archive rows (optionally English only and with text), only ``cols``, spread as the session sets.
 
     Language and null-text predicates are pushed into the Parquet scan; the projection prunes the
     read schema before any repartition moves data. Jobs that filter hard before their costly step
@@ -32,20 +32,21 @@ def posts(spark: SparkSession, tables_dir: str, cols: list[str], english: bool =
     if with_text:
         df = df.where(F.col("text").isNotNull())
     df = df.select(*cols)
-    return spread_if_narrow(df) if spread else df
+    return spread_rows(df) if spread else df
 
 
 _CONFIG: dict = {}
 
 
 def _stamp(spark: SparkSession, tables_dir: str, names: tuple[str, ...]) -> tuple:
-    """Modification times of configuration tables, so a cached copy is dropped when one changes."""
+    """Names, sizes and times of the files of configuration tables, so a cached copy is dropped when one changes."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     out = []
     for name in names:
         path = jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{name}.parquet")
-        out.append(path.getFileSystem(conf).getFileStatus(path).getModificationTime())
+        for file in path.getFileSystem(conf).listStatus(path):
+            out.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
     return tuple(out)
 
 

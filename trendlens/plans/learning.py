@@ -19,7 +19,7 @@ from trendlens.operators import polarity as P
 from trendlens.operators.archive import latest_post_versions
 from trendlens.operators.lines import split_post_lines
 from trendlens.plans import common
-from trendlens.sources.tables import bounded_lexicon, read_table
+from trendlens.sources.tables import lexicon_entries, read_table
 
 RATINGS = ("positive", "neutral", "negative")
 _EDGE_RE = r'^[.,!?;:"()]+|[.,!?;:"()]+$'
@@ -76,7 +76,7 @@ def learn_lexicon_valences(spark: SparkSession, tables_dir: str, min_lines: int
     fitted = per_word.where(F.col("lines") >= min_lines).withColumn(
         "fitted_valence", F.round(F.lit(scale) * F.col("_sum") / (F.col("lines") + F.lit(prior)), 3)
     ).withColumn("mean_rating", F.col("_sum") / F.col("lines"))
-    lex = bounded_lexicon(common.lexicon(spark, tables_dir)).select("token", F.col("valence").alias("lexicon_valence"))
+    lex = lexicon_entries(common.lexicon(spark, tables_dir)).select("token", F.col("valence").alias("lexicon_valence"))
     out = fitted.join(lex, "token", "left")
     action = (
         F.when(F.col("lexicon_valence").isNull() & (F.abs("fitted_valence") >= 0.5), F.lit("add"))

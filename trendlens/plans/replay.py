@@ -21,7 +21,7 @@ from trendlens.operators import polarity as P
 from trendlens.operators.filters import feed_filters
 from trendlens.operators.topics import topics_of
 from trendlens.plans import common
-from trendlens.session import spread_if_narrow
+from trendlens.session import spread_rows
 from trendlens.sources import feed as feed_src
 from trendlens.sources.tables import read_table
 
@@ -31,7 +31,7 @@ SENTIMENT_SECONDS = 30
 
 def _channel_feed(spark: SparkSession, tables_dir: str, channel: str) -> DataFrame:
     feed = read_table(spark, tables_dir, "feed_messages").where(F.col("channel") == channel)
-    return spread_if_narrow(feed)
+    return spread_rows(feed)
 
 
 def running_totals(deltas: DataFrame, intervals: DataFrame, keys: list[str], key_col: str) -> DataFrame:

@@ -10,19 +10,20 @@ shuffle before scoring cost more than it saved.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlens.functions.sentiment import _EDGE_RE as _EDGE_RE_SQL
-from trendlens.functions.sentiment import score_lines, scored_lines_sql
-from trendlens.functions.text import LINE_BREAK, utc_day
+from trendlens.functions.sentiment import lexicon_values, score_lines, scored_lines_sql
+from trendlens.functions.text import LINE_BREAK, lines_of, utc_day
 from trendlens.operators import polarity as P
 from trendlens.operators.lines import split_post_lines, tokenize_lines
 from trendlens.operators import topics as topic_ops
 from trendlens.operators.topics import keyword_hits, lines_with_topic, topics_of
 from trendlens.plans import common
 from trendlens.plans.sql_fragments import ENGLISH, NUMBERED_POSTS, post_lines_cte, spark_lower
-from trendlens.sources.tables import bounded_lexicon, read_table
+from trendlens.session import work_dir
+from trendlens.sources.tables import lexicon_entries, read_table
 
 LINE_KEY = ["post_id", "ingested_at", "line_no"]
 
@@ -84,8 +85,8 @@ def polarity_indicator_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def union_topic_branches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fifteen per-topic, per-label branches merged with duplicates kept.
 
-    Lines are scored once; each topic branch re-filters the scored lines by its own keywords, and
-    Spark reuses the one scoring shuffle for every branch.
+    The scored lines are saved in the shared checkpoint folder, since Spark would otherwise push each
+    branch's keyword filter below the scoring and score five times.
     """
     topics = common.topics(spark, tables_dir)
     src = common.posts(spark, tables_dir, ["post_id", "ingested_at", "text"], spread=False)
@@ -93,6 +94,8 @@ def union_topic_branches(spark: SparkSession, tables_dir: str) -> DataFrame:
     tagged = lines.withColumn("topics", topics_of(F.lower("line"), topics)).where(F.size("topics") > 0)
     scored = P.label_polarity(score_lines(tagged, common.lexicon(spark, tables_dir),
                                           common.rules(spark, tables_dir), keep_line=True))
+    work_dir(spark)
+    scored = scored.checkpoint()
     branches = []
     for t in topics:
         kept = lines_with_topic(scored, t)
@@ -127,6 +130,49 @@ def lines_with_topic_keywords(spark: SparkSession, tables_dir: str, topic: str =
     return lines_with_topic(lines, chosen[0])
 
 
+def topic_opinion_words(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Per topic, the ``k`` lexicon entries that push its lines' sentiment up most, and the ``k`` that push it down.
+
+    Columns: ``topic, direction, rank, token, n, impact``; the impact sums what the entry adds to each line
+    after boosters, dampeners, negators and 'but'.
+    """
+    topics = common.topics(spark, tables_dir)
+    src = common.posts(spark, tables_dir, ["text"], spread=False)
+    lines = src.select(F.explode(lines_of(F.col("text"))).alias("line"))
+    tagged = lines.withColumn("topics", topics_of(F.lower("line"), topics)).where(F.size("topics") > 0)
+    values = lexicon_values(tagged, common.lexicon(spark, tables_dir), common.rules(spark, tables_dir), "line", ["topics"])
+    words = values.where(F.col("_entry").isNotNull()).select(F.explode("topics").alias("topic"), F.col("_entry").alias("token"), "_vf")
+    impacts = words.groupBy("topic", "token").agg(F.count(F.lit(1)).alias("n"), F.round(F.sum("_vf"), 6).alias("impact"))
+    direction = F.when(F.col("impact") > 0, "Positive").when(F.col("impact") < 0, "Negative")
+    # At most one row per topic and lexicon entry is ranked.
+    rank = F.row_number().over(Window.partitionBy("topic", "direction").orderBy(F.desc(F.abs("impact")), "token"))
+    ranked = impacts.withColumn("direction", direction).where(F.col("direction").isNotNull()).withColumn("rank", rank.cast("int"))
+    return ranked.where(F.col("rank") <= k).select("topic", "direction", "rank", "token", "n", "impact")
+
+
+def topic_keyword_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of topic keywords that English lines hold together: ``keyword_a, keyword_b, lines, lines_a, lines_b,
+    overlap``, the last being the share of lines with either that have both.
+
+    Each line counts for every keyword it holds and every pair of them, in one aggregation whose size the
+    keyword list bounds.
+    """
+    keywords = sorted({k for t in common.topics(spark, tables_dir) for k in t.keywords if k is not None})
+    src = common.posts(spark, tables_dir, ["text"])
+    lines = src.select(F.explode(lines_of(F.lower("text"))).alias("line"))
+    found = F.array_compact(F.array(*[F.when(F.col("line").contains(k), F.lit(k)) for k in keywords]).cast("array<string>"))
+    pairs = F.flatten(F.transform("found", lambda a: F.transform(
+        F.filter("found", lambda b: b >= a), lambda b: F.struct(a.alias("keyword_a"), b.alias("keyword_b")))))
+    counts = lines.select(found.alias("found")).where(F.size("found") > 0).select(F.inline(pairs)).groupBy(
+        "keyword_a", "keyword_b").agg(F.count(F.lit(1)).alias("lines"))
+    alone = counts.where(F.col("keyword_a") == F.col("keyword_b"))
+    of_a = alone.select("keyword_a", F.col("lines").alias("lines_a"))
+    of_b = alone.select("keyword_b", F.col("lines").alias("lines_b"))
+    both = counts.where(F.col("keyword_a") != F.col("keyword_b")).join(of_a, "keyword_a").join(of_b, "keyword_b")
+    overlap = F.col("lines") / (F.col("lines_a") + F.col("lines_b") - F.col("lines"))
+    return both.select("keyword_a", "keyword_b", "lines", "lines_a", "lines_b", overlap.alias("overlap"))
+
+
 def keyword_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines each topic keyword catches in English posts, and those it catches alone in its topic."""
     topics = common.topics(spark, tables_dir)
@@ -160,7 +206,7 @@ def lexicon_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Empty tokens are not counted, but they keep a language whose texts are all blank in the result.
     toks = tokenize_lines(split_post_lines(src, ["lang"]), ["lang"])
     toks = toks.withColumn("word", F.regexp_replace("token", r'^[.,!?;:"()]+|[.,!?;:"()]+$', ""))
-    lex = bounded_lexicon(common.lexicon(spark, tables_dir))
+    lex = lexicon_entries(common.lexicon(spark, tables_dir))
     by_token = lex.select(F.col("token").alias("_lt"), F.lit(True).alias("_kt"))
     by_word = lex.select(F.col("token").alias("_lw"), F.lit(True).alias("_kw"))
     joined = toks.join(by_token, toks["token"] == by_token["_lt"], "left").join(

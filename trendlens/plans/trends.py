@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.functions.text import hour_start
+from trendlens.functions.text import hour_start, utc_day
 from trendlens.operators import hashtags as H
 from trendlens.operators.ranking import top_n_per_group
 from trendlens.plans import common
@@ -17,6 +17,9 @@ from trendlens.plans.sql_fragments import ENGLISH, NUMBERED_POSTS, line_tokens_c
 from trendlens.sources.snapshots import SnapshotWriter, console_lines
 from trendlens.session import new_work_path
 
+#: Tags that the sketch behind the approximate top list tracks at once.
+TRACKED_TAGS = 10_000
+
 
 def count_watched_tags(spark: SparkSession, tables_dir: str, watch_set: str = "trends") -> DataFrame:
     """Occurrences of each watched hashtag in English posts (``tag, n``); unseen tags have no row."""
@@ -110,22 +113,48 @@ def top_authors_per_watched_tag(spark: SparkSession, tables_dir: str, k: int = 3
         "tag", F.col("_rank").alias("rank"), "author_id", "n", (F.col("n") / F.col("_total")).alias("share"))
 
 
+def rising_hashtags(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Per UTC day, the ``k`` hashtags of English posts that gained most over the same weekday a week earlier.
+
+    Columns: ``day, rank, tag, n, week_before, rise``. Only gains count, and the first seven days of the archive
+    have nothing to compare with. Each daily count also counts towards the day a week later, which takes one
+    aggregation instead of a join of the counts with themselves.
+    """
+    posts = common.posts(spark, tables_dir, ["created_at", "text"], with_text=False)
+    first = posts.agg(F.min(utc_day(F.col("created_at")))).first()[0]
+    toks = H.hashtag_tokens(posts.where(F.col("created_at").isNotNull()), ["created_at"])
+    daily = toks.groupBy(utc_day(F.col("created_at")).alias("day"), "tag").agg(F.count(F.lit(1)).alias("n"))
+    zero = F.lit(0).cast("long")
+    both = F.array(
+        F.struct(F.col("day"), F.col("n"), zero.alias("week_before")),
+        F.struct(F.date_add("day", 7).alias("day"), zero.alias("n"), F.col("n").alias("week_before")),
+    )
+    compared = daily.select("tag", F.inline(both)).groupBy("day", "tag").agg(
+        F.sum("n").alias("n"), F.sum("week_before").alias("week_before"))
+    rising = compared.withColumn("rise", F.col("n") - F.col("week_before")).where(
+        (F.col("rise") > 0) & (F.col("day") >= F.date_add(F.lit(first).cast("date"), 7)))
+    top = top_n_per_group(rising, "day", [F.desc("rise"), F.asc("tag")], k, salt_col="tag")
+    return top.select("day", F.col("_rank").cast("int").alias("rank"), "tag", "n", "week_before", "rise")
+
+
 def approx_top_hashtags(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """Top ``k`` hashtags of English posts: ``tag, n_est, rank``.
 
-    Counting is distributed and map-side combined, so no task holds more than its share of distinct
-    tags (spilling when needed); the top k is taken per partition before the final merge. The counts
-    are therefore exact, which is within any error allowance of an approximate top list.
+    Each task keeps a sketch of at most ``TRACKED_TAGS`` tags with their counts, and only sketches are
+    merged, so memory and shuffle don't grow with the number of tags. Counts are exact up to that many tags.
     """
     toks = H.hashtag_tokens(common.posts(spark, tables_dir, ["text"]))
-    counts = toks.groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
-    return H.top_k(counts, k).select("tag", F.col("n").alias("n_est"), "rank")
+    found = toks.agg(F.expr(f"approx_top_k(tag, {k}, {TRACKED_TAGS})").alias("top")).select(F.inline("top").alias("tag", "n"))
+    return H.top_k(found, k).select("tag", F.col("n").alias("n_est"), "rank")
 
 
 def approx_distinct_authors_per_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct authors per hashtag (HyperLogLog++, 1% relative standard deviation)."""
+    """Estimated distinct authors per hashtag (HyperLogLog sketches, under 1% standard error).
+
+    A sketch of few authors is a short list of hashes, so rare tags cost some bytes each.
+    """
     toks = H.hashtag_tokens(common.posts(spark, tables_dir, ["author_id", "text"]), ["author_id"])
-    return toks.groupBy("tag").agg(F.approx_count_distinct("author_id", rsd=0.01).alias("authors_est"))
+    return toks.groupBy("tag").agg(F.hll_sketch_estimate(F.hll_sketch_agg("author_id", 14)).alias("authors_est"))
 
 
 # ---------------------------------------------------------------------------------------------

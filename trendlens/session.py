@@ -33,15 +33,15 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/trendlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Round-robin a DataFrame over the cluster when its scan yields fewer tasks than cores.
+#: Session setting with the number of tasks that :func:`spread_rows` deals rows to; not set by default.
+INPUT_TASKS = "spark.trendlens.inputTasks"
 
-    Archives at scale arrive as many files and row groups, so this is a no-op there; a single large
-    file (one row group) would otherwise put all text work on one task. Call it after the projection
-    and pushed-down filters, so only the needed columns move.
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Deal rows out to as many tasks as the session setting ``spark.trendlens.inputTasks`` names.
+
+    Spark reads tables in as many tasks as their files and row groups allow, which is right for archives.
+    Only who reads a single small file with many cores gains from the setting and its extra shuffle.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    tasks = df.sparkSession.conf.get(INPUT_TASKS, None)
+    return df.repartition(int(tasks)) if tasks else df

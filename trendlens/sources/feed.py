@@ -14,7 +14,7 @@ Parsing uses Spark's JSON variant type, so it stays JVM-side and vectorised.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -107,9 +107,15 @@ def extract_posts(classified: DataFrame) -> DataFrame:
     )
 
 
-def parse_feed_messages(feed: DataFrame) -> DataFrame:
-    """Posts extracted from accepted feed messages, one row per accepted row (repeats included)."""
-    return extract_posts(classify(feed)).select(
+def parse_feed_messages(feed: DataFrame, counts: Observation | str | None = None) -> DataFrame:
+    """Posts extracted from accepted feed messages, one row per accepted row (repeats included).
+
+    With ``counts``, each run also counts accepted and rejected messages under that name.
+    """
+    classified = classify(feed)
+    if counts is not None:
+        classified = observe_rejects(classified, counts)
+    return extract_posts(classified).select(
         "seq_no", "channel", "received_at", "post_id", "text", "lang", "lon", "lat", "created_at"
     )
 
@@ -129,7 +135,7 @@ def quarantine_feed_rejects(feed: DataFrame) -> DataFrame:
     )
 
 
-def observe_rejects(classified: DataFrame, name: str) -> DataFrame:
+def observe_rejects(classified: DataFrame, name: Observation | str) -> DataFrame:
     """Attach accepted/rejected counters (per batch on a stream, per run on a table)."""
     return classified.observe(
         name,
@@ -139,6 +145,13 @@ def observe_rejects(classified: DataFrame, name: str) -> DataFrame:
     )
 
 
+def deleted_post_ids(feed: DataFrame) -> DataFrame:
+    """The ids (``post_id``, each once) that delete notices name: ``{"delete":{"status":{"id":12}}}``."""
+    status_id = F.try_variant_get("_v", "$.delete.status.id", "variant")
+    notices = classify(feed).where(_kind(status_id).isin(*_INTEGER_TYPES))
+    return notices.select(F.try_variant_get("_v", "$.delete.status.id", "bigint").alias("post_id")).distinct()
+
+
 def dedupe_feed_messages(feed: DataFrame) -> DataFrame:
     """One row per group of byte-identical (channel, value) messages: the first arrival, with copies.
 
@@ -167,19 +180,9 @@ def read_feed_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
     return reader.load(folder)
 
 
-def read_line_stream(spark: SparkSession, folder: str, fmt: str = "text",
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """An unbounded stream of text lines landing in ``folder``, one record per line (``line``).
-
-    ``fmt="text"`` reads plain newline-delimited files; ``fmt="parquet"`` reads the relay's line
-    files (``seq_no, received_at, post_id, line_no, line``).
-    """
-    if fmt == "text":
-        reader = spark.readStream.format("text")
-    else:
-        reader = spark.readStream.format("parquet").schema(
-            "seq_no BIGINT, received_at TIMESTAMP, post_id BIGINT, line_no INT, line STRING")
+def read_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """An unbounded stream of text files landing in ``folder``, as the relay writes them: a row per ``line``."""
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.load(folder)
-    return df.withColumnRenamed("value", "line") if fmt == "text" else df
+    return reader.load(folder).withColumnRenamed("value", "line")

@@ -2,8 +2,8 @@
 
 Writing: :class:`SnapshotWriter` puts each batch in its own folder ``batch_id=N`` as one ordered text
 file, and Spark's committer adds the ``_SUCCESS`` marker only after the file is complete. A reader
-takes the highest batch id that has the marker, so it never sees a half-written file, and a replayed
-batch rewrites the same folder with the same content. The text writer is used because a CSV writer
+takes the highest batch id that has the marker, so it never sees a half-written file. A replayed batch
+that has its marker is left as it is, so each folder belongs to one checkpoint. The text writer is used because a CSV writer
 would quote keys that begin with '#'.
 
 Reading: stored snapshot lines are parsed leniently: one trailing ``\\r`` is dropped, the key is the
@@ -34,18 +34,16 @@ def parse_line(line: Column) -> Column:
 
 
 def read_result_snapshot(snapshot_lines: DataFrame) -> DataFrame:
-    """Good lines of every stored snapshot: ``run_id, job, batch_id, line_no, key, n``."""
-    parsed = snapshot_lines.withColumn("_p", parse_line(F.col("line")))
+    """Good lines of every stored snapshot: ``run_id, job, batch_id, line_no, key, n``.
+
+    Each run also counts all and bad lines, as the observed metrics ``snapshot_lines``.
+    """
+    parsed = snapshot_lines.withColumn("_p", parse_line(F.col("line"))).observe(
+        "snapshot_lines", F.count(F.lit(1)).alias("lines"), F.count_if(F.col("_p").isNull()).alias("bad_lines"))
     return parsed.where(F.col("_p").isNotNull()).select(
         "run_id", "job", "batch_id", "line_no", F.col("_p.key").alias("key"), F.col("_p.n").alias("n"))
 
 
-def count_bad_lines(snapshot_lines: DataFrame) -> DataFrame:
-    """Bad (unparseable) lines per run and batch, for monitoring the publishers."""
-    parsed = snapshot_lines.withColumn("_p", parse_line(F.col("line")))
-    return parsed.groupBy("run_id", "job", "batch_id").agg(F.count_if(F.col("_p").isNull()).alias("bad_lines"))
-
-
 def current_batches(snapshot_lines: DataFrame) -> DataFrame:
     """Per job, the committed batch with the latest written_at (ties: higher run_id, then batch_id)."""
     newest = (
@@ -132,6 +130,9 @@ class SnapshotWriter:
         return f"{self.folder}/batch_id={batch_id}"
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
+        fs, marker = _hadoop_path(rows.sparkSession, f"{self.path(batch_id)}/_SUCCESS")
+        if fs.exists(marker):
+            return
         lines = rows.select("ord", F.concat_ws("\t", F.col("key"), F.col("n").cast("string")).alias("value"))
         (lines.repartition(1).sortWithinPartitions("ord").select("value")
          .write.mode("overwrite").text(self.path(batch_id)))

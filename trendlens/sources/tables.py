@@ -1,8 +1,9 @@
 """Reading the archive tables and the small configuration tables.
 
-Configuration tables (watch lists, topic keywords, display names, lexicon, scoring rules) are tiny
-and fixed in size. Jobs turn them into literal expressions or broadcast them, always behind a checked
-row bound so that a mistakenly huge table fails loudly instead of flooding the driver.
+People write the configuration tables (watch lists, topic keywords, display names, scoring rules), so they
+don't grow with the data. Jobs read them on the driver and turn them into expressions, whatever their number
+of rows; Spark's own ``spark.driver.maxResultSize`` bounds what they may hold. The lexicon is joined, and Spark
+picks the join by its size.
 """
 
 from __future__ import annotations
@@ -12,39 +13,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Upper bounds on configuration sizes before they are collected or broadcast.
-MAX_TERMS = 10_000
-MAX_TOPIC_KEYWORDS = 10_000
-MAX_RULES = 10_000
-MAX_BROADCAST_LEXICON = 2_000_000
-
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One Parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def collect_bounded(df: DataFrame, limit: int, what: str) -> list:
-    """Collect a configuration table, refusing it when it holds more than ``limit`` rows."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} rows; it is not a configuration table")
-    return rows
-
-
 def watch_terms(watch_tags: DataFrame, watch_set: str = "trends") -> list[str]:
     """The tags of one watch set, as stored (lower case, with '#'), sorted for stable plans."""
-    rows = collect_bounded(
-        watch_tags.where(F.col("watch_set") == watch_set).select("tag").distinct(),
-        MAX_TERMS,
-        f"watch set {watch_set!r}",
-    )
+    rows = watch_tags.where(F.col("watch_set") == watch_set).select("tag").distinct().collect()
     return sorted(r["tag"] for r in rows if r["tag"] is not None)
 
 
 def watch_sets(watch_tags: DataFrame) -> dict[str, list[str]]:
     """Every watch set with its tags."""
-    rows = collect_bounded(watch_tags.select("watch_set", "tag").distinct(), MAX_TERMS, "watch_tags")
+    rows = watch_tags.select("watch_set", "tag").distinct().collect()
     sets: dict[str, list[str]] = {}
     for r in rows:
         if r["tag"] is not None:
@@ -66,15 +49,13 @@ UNLISTED = 1 << 30
 
 def load_topics(topic_keywords: DataFrame, topics: DataFrame | None = None) -> list[Topic]:
     """Topics with their keywords, in display order (topic id order when no display table)."""
-    kw_rows = collect_bounded(topic_keywords.select("topic", "keyword").distinct(), MAX_TOPIC_KEYWORDS,
-                              "topic_keywords")
+    kw_rows = topic_keywords.select("topic", "keyword").distinct().collect()
     keywords: dict[str, list[str]] = {}
     for r in kw_rows:
         keywords.setdefault(r["topic"], []).append(r["keyword"])
     display: dict[str, tuple[str, int]] = {}
     if topics is not None:
-        for r in collect_bounded(topics.select("topic", "display_name", "display_order"), MAX_TOPIC_KEYWORDS,
-                                 "topics"):
+        for r in topics.select("topic", "display_name", "display_order").collect():
             display[r["topic"]] = (r["display_name"], r["display_order"])
     names = set(keywords) | set(display)
     out = []
@@ -86,7 +67,7 @@ def load_topics(topic_keywords: DataFrame, topics: DataFrame | None = None) -> l
 
 def load_display_topics(topics: DataFrame) -> list[Topic]:
     """Topics with display names only (no keywords), in display order."""
-    rows = collect_bounded(topics.select("topic", "display_name", "display_order"), MAX_TOPIC_KEYWORDS, "topics")
+    rows = topics.select("topic", "display_name", "display_order").collect()
     return sorted((Topic(r["topic"], r["display_name"], r["display_order"], ()) for r in rows),
                   key=lambda t: (t.display_order, t.topic))
 
@@ -100,14 +81,12 @@ class ScoringRules:
 
 
 def load_rules(sentiment_rules: DataFrame) -> ScoringRules:
-    rows = collect_bounded(sentiment_rules.select("word", "kind", "weight"), MAX_RULES, "sentiment_rules")
+    rows = sentiment_rules.select("word", "kind", "weight").collect()
     modifiers = {r["word"]: float(r["weight"]) for r in rows if r["kind"] in ("booster", "dampener")}
     negators = {r["word"]: float(r["weight"]) for r in rows if r["kind"] == "negator"}
     return ScoringRules(modifiers, negators)
 
 
-def bounded_lexicon(lexicon: DataFrame) -> DataFrame:
-    """The lexicon as ``token, valence``, marked for broadcast when its size is checked small."""
-    lex = lexicon.select("token", "valence").where(F.col("token").isNotNull())
-    n = lex.limit(MAX_BROADCAST_LEXICON + 1).count()
-    return F.broadcast(lex) if n <= MAX_BROADCAST_LEXICON else lex
+def lexicon_entries(lexicon: DataFrame) -> DataFrame:
+    """The lexicon as ``token, valence``, without null tokens."""
+    return lexicon.select("token", "valence").where(F.col("token").isNotNull())
