@@ -19,12 +19,11 @@ from trendlens.sources.tables import (
 
 
 def posts(spark: SparkSession, tables_dir: str, cols: list[str], english: bool = True,
-          with_text: bool = True, spread: bool = True) -> DataFrame:
+          with_text: bool = True) -> DataFrame:
     """Archive rows (optionally English only and with text), only ``cols``, spread as the session sets.
 
     Language and null-text predicates are pushed into the Parquet scan; the projection prunes the
-    read schema before any repartition moves data. Jobs that filter hard before their costly step
-    pass ``spread=False`` and spread the survivors instead.
+    read schema before any repartition moves data.
     """
     df = read_table(spark, tables_dir, "posts")
     if english:
@@ -32,7 +31,7 @@ def posts(spark: SparkSession, tables_dir: str, cols: list[str], english: bool =
     if with_text:
         df = df.where(F.col("text").isNotNull())
     df = df.select(*cols)
-    return spread_rows(df) if spread else df
+    return spread_rows(df)
 
 
 _CONFIG: dict = {}
