@@ -176,3 +176,17 @@ def test_perplexity(spark, docs, empty):
     assert np.allclose(np.exp(model.log_probs.astype(float)).reshape(-1, 1 << perplexity.KIND_BITS).sum(axis=1), 1, atol=1e-3)
     assert perplexity.judge_perplexity(docs, trusted.limit(0)).where("kept").count() == sum(len(x or "") > 3 for x in TEXTS)
     assert perplexity.judge_perplexity(empty, trusted).count() == 0
+
+
+def test_words_that_trusted_texts_avoid(spark):
+    """The foul words are made up here and spelled like all others."""
+    draw, common = random.Random(3), prose("common", 300).split()
+    clean = [" ".join(draw.choices(common, k=80)) for _ in range(900)]
+    foul = [f"{x} anstel {x} rousel" for x in clean[600:700]]
+    rows = [(i, x, "aa") for i, x in enumerate(clean[:600] + foul + clean[700:])] + [(None, foul[0], None), (650, foul[50], "aa"), (2000, None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    verdicts = perplexity.judge_perplexity(table, spark.range(600).withColumnRenamed("id", "doc_id")).collect()
+    foul_ids = {None, *range(600, 700)}
+    assert len(verdicts) == len(rows)
+    assert all((r.avoided > r.most_avoided) == (r.doc_id in foul_ids) for r in verdicts)
+    assert not {r.doc_id for r in verdicts if r.kept} & {*foul_ids, 2000}

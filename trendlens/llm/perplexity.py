@@ -7,7 +7,9 @@ probabilities fit in a table of a fixed 4 MB, whatever the corpus; tasks look up
 
 A text is unusual if its perplexity lies above a quantile of the trusted texts in its language, or that of its
 worst stretch does: a few foul words don't show in the average of a long text. So that a few characters can't
-make a short text unusual, each average also holds some characters of typical cost.
+make a short text unusual, each average also holds some characters of typical cost. Foul words that are spelled
+like any others are found by their counts instead (see :mod:`trendlens.llm.avoided_words`), with a limit of the
+same kind.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
+from trendlens.llm.avoided_words import find_avoided, score_avoided
 from trendlens.llm.bit_table import among, bit_table
 from trendlens.llm.texts import Texts, annotate, chunks, compressed
 from trendlens.session import work_dir
@@ -172,24 +175,29 @@ def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def judge_perplexity(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE) -> DataFrame:
-    """Per row of ``docs`` (``doc_id``, ``text``, ``lang``): its ``perplexity``, that of its ``worst`` stretch, and ``kept``.
+    """Per row of ``docs`` (``doc_id``, ``text``, ``lang``): its ``perplexity``, three measures in all, and ``kept``.
 
-    The model learns from four fifths of the documents whose ids are in ``trusted``; the others, which it hasn't
-    seen, give the limits. ``most`` and ``most_worst`` are the limits,
-    quantiles of the trusted texts in the language, or in all languages where there are few. Texts without a
-    perplexity aren't kept; if nothing is trusted, nothing has a limit and all others are kept.
+    The others are the perplexity of its ``worst`` stretch and ``avoided``, the weight of words that trusted texts
+    avoid. The models learn from four fifths of the documents whose ids are in ``trusted``; the others, which they
+    haven't seen, give the limits ``most``, ``most_worst`` and ``most_avoided``: quantiles of the trusted texts in
+    the language, or in all languages where there are few. Texts without a perplexity aren't kept; if nothing is
+    trusted, nothing has a limit and all others are kept.
     """
     work_dir(docs.sparkSession)
-    docs = docs.select("doc_id", "text", "lang")
+    docs = docs.select("doc_id", "text", "lang", F.xxhash64("doc_id", "text").alias("text_id"))
     set_apart = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    model = train(_texts_of(docs, trusted.where(~set_apart)))
-    scored = perplexities(docs, model, drop=("text",)).select("doc_id", "lang", "scores.*").checkpoint()
+    learned = _texts_of(docs, trusted.where(~set_apart))
+    model = train(learned)
+    avoided = score_avoided(docs, find_avoided(docs, learned))
+    scored = perplexities(docs, model, drop=("text",)).select("text_id", "doc_id", "lang", "scores.*").join(avoided, "text_id", "left")
+    scored = scored.drop("text_id").fillna(0.0, ["avoided"]).checkpoint()
     known = scored.join(trusted.where(set_apart), "doc_id", "left_semi").where("perplexity is not null")
-    limits = [F.percentile_approx(x, quantile, 10000).alias(name) for x, name in (("perplexity", "most"), ("worst", "most_worst"))]
+    measures = {"perplexity": "most", "worst": "most_worst", "avoided": "most_avoided"}
+    limits = [F.percentile_approx(x, quantile, 10000).alias(name) for x, name in measures.items()]
     overall = known.agg(*limits).first()
     own = known.where("lang is not null").groupBy("lang").agg(*limits, F.count("*").alias("n"))
     own = own.where(F.col("n") >= LEAST_TRUSTED).orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES).drop("n")
     limit = lambda name: F.coalesce(F.col(name), F.lit(overall[name]).cast("double"), F.lit(float("inf"))).alias(name)
-    judged = scored.join(F.broadcast(own), "lang", "left").select("doc_id", "lang", "perplexity", "worst", limit("most"), limit("most_worst"))
-    kept = (F.col("perplexity") <= F.col("most")) & (F.col("worst") <= F.col("most_worst"))
+    judged = scored.join(F.broadcast(own), "lang", "left").select("doc_id", "lang", *measures, *map(limit, measures.values()))
+    kept = (F.col("perplexity") <= F.col("most")) & (F.col("worst") <= F.col("most_worst")) & (F.col("avoided") <= F.col("most_avoided"))
     return judged.withColumn("kept", F.coalesce(kept, F.lit(False)))
