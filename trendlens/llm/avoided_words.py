@@ -9,13 +9,15 @@ join.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.llm.bit_table import among, bit_table
-from trendlens.llm.texts import ALPHANUMERIC, Texts, scan, signed
+from trendlens.llm.texts import ALPHANUMERIC, Texts, scan, signed, stored
 
 #: Least logarithm of the share in the corpus over that in the trusted texts.
 LEAST_EXCESS = 1.5
@@ -35,13 +37,16 @@ def _distinct_words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def count_documents(docs: DataFrame) -> DataFrame:
-    """``word``, a hash, and ``n``, the number of texts that have it."""
+    """``word``, a hash, and ``n``, the number of texts that have it; the texts can be compressed."""
 
-    def count(texts: Texts, rows: pa.RecordBatch) -> list[np.ndarray]:
-        hashes, n = np.unique(_distinct_words(texts)[1], return_counts=True)
-        return [signed(hashes), n]
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in stored(batch.column(0)):
+                hashes, n = np.unique(_distinct_words(texts)[1], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(signed(hashes)), pa.array(n)], names=["word", "n"])
+            pa.default_memory_pool().release_unused()
 
-    return scan(docs.select("text"), "word long, n long", count).groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def find_avoided(docs: DataFrame, trusted: DataFrame) -> DataFrame:

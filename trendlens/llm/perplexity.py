@@ -24,11 +24,11 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
 from trendlens.llm.avoided_words import find_avoided, score_avoided
 from trendlens.llm.bit_table import among, bit_table
-from trendlens.llm.texts import Texts, annotate, chunks, compressed
+from trendlens.llm.texts import Texts, annotate, chunks, stored
 from trendlens.session import work_dir
 
 ORDER = 4
@@ -82,12 +82,12 @@ def _grams(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def count_ngrams(docs: DataFrame) -> DataFrame:
-    """``gram`` and ``n`` over all texts."""
+    """``gram`` and ``n`` over all texts, which can be compressed."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(1 << (ORDER * KIND_BITS), np.int64)
         for batch in batches:
-            for texts in chunks(batch.column(0)):
+            for texts in stored(batch.column(0)):
                 grams, first, last = _grams(texts)
                 edges = np.zeros(len(grams) + 1, np.int64)
                 np.add.at(edges, first, 1)
@@ -154,24 +154,21 @@ def perplexities(docs: DataFrame, model: CharacterModel, into: str = "scores", d
 
 
 def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The ``text`` of the rows of ``docs`` with one of the ids.
+    """The ``text`` of the rows of ``docs`` with one of the ids, compressed.
 
-    Most other rows are left out before the join, and the join moves compressed texts.
+    Most other rows are left out before the join. Each task has one Python process, which picks and compresses.
     """
     table = bit_table(ids.select(F.xxhash64("doc_id").alias("h")), "h")
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(among(table.value, batch.column("h").to_numpy().view(np.uint64))))
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in chunks(batch.column("packed")):
-                yield pa.RecordBatch.from_arrays([pa.array([zstandard.decompress(x).decode() for x in texts.each()], pa.string())], names=["text"])
+            rows = batch.filter(pa.array(among(table.value, batch.column("h").to_numpy().view(np.uint64))))
+            packed = [zstandard.compress(x) for texts in chunks(rows.column("text")) for x in texts.each()]
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(packed, pa.binary())], names=["doc_id", "text"])
 
+    schema = StructType([docs.schema["doc_id"], StructField("text", BinaryType())])
     hashed = docs.where(F.col("text").isNotNull()).select("doc_id", "text", F.xxhash64("doc_id").alias("h"))
-    packed = compressed(hashed.mapInArrow(pick, hashed.schema))
-    return packed.join(ids, "doc_id", "left_semi").select("packed").mapInArrow(unpack, "text string")
+    return hashed.mapInArrow(pick, schema).join(ids, "doc_id", "left_semi").select("text")
 
 
 def judge_perplexity(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE) -> DataFrame:

@@ -210,6 +210,15 @@ def compressed(df: DataFrame, into: str = "packed", text: str = "text") -> DataF
     return annotate(df, into, BinaryType(), compress, text=text, drop=(text,))
 
 
+def stored(column: pa.Array) -> Iterator[Texts]:
+    """The texts of a column, which can hold plain or compressed ones."""
+    if not pa.types.is_binary(column.type):
+        yield from chunks(column)
+        return
+    for packed in chunks(column, CHUNK_BYTES // 4):
+        yield from chunks(pa.array([zstandard.decompress(x) for x in packed.each()], pa.binary()))
+
+
 def free_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished steps; it does so when the driver's JVM collects garbage."""
     gc.collect()
