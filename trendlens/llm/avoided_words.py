@@ -9,15 +9,13 @@ join.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.llm.bit_table import among, bit_table
-from trendlens.llm.texts import ALPHANUMERIC, Texts, scan, signed, stored
+from trendlens.llm.texts import ALPHANUMERIC, Texts, scan, signed
 
 #: Least logarithm of the share in the corpus over that in the trusted texts.
 LEAST_EXCESS = 1.5
@@ -36,27 +34,24 @@ def _distinct_words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text[first], hashes[first], words.counts
 
 
-def count_documents(docs: DataFrame) -> DataFrame:
-    """``word``, a hash, and ``n``, the number of texts that have it; the texts can be compressed."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in stored(batch.column(0)):
-                hashes, n = np.unique(_distinct_words(texts)[1], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(signed(hashes)), pa.array(n)], names=["word", "n"])
-            pa.default_memory_pool().release_unused()
-
-    return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+def documents_by_word(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words, and in how many of the texts each occurs."""
+    return np.unique(_distinct_words(texts)[1], return_counts=True)
 
 
 def find_avoided(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """``word`` and ``excess`` of the avoided words; none if there is no trusted text.
 
-    ``trusted`` holds texts that are also in ``docs``. One more document is counted for each word in both, so
-    that words need several documents to stand out.
+    ``trusted`` tells for each ``word`` in how many trusted texts of ``docs`` it occurs (``n``). One more document is
+    counted for each word in both, so that words need several documents to stand out.
     """
-    known = count_documents(trusted).withColumnRenamed("n", "trusted")
-    counts = count_documents(docs).join(known, "word", "left").select("word", "n", F.coalesce("trusted", F.lit(0)).alias("trusted")).checkpoint()
+
+    def count(texts: Texts, rows: pa.RecordBatch) -> list[np.ndarray]:
+        words, n = documents_by_word(texts)
+        return [signed(words), n]
+
+    corpus = scan(docs.select("text"), "word long, n long", count).groupBy("word").agg(F.sum("n").alias("n"))
+    counts = corpus.join(trusted.withColumnRenamed("n", "trusted"), "word", "left").select("word", "n", F.coalesce("trusted", F.lit(0)).alias("trusted")).checkpoint()
     total = counts.agg(F.sum("n").alias("n"), F.sum("trusted").alias("trusted")).first()
     share = lambda name: (F.col(name) + 1) / F.lit(total[name] or 1)
     excess = F.when(F.lit(bool(total["trusted"])), F.log(share("n") / share("trusted")))

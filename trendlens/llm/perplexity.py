@@ -26,9 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
-from trendlens.llm.avoided_words import find_avoided, score_avoided
+from trendlens.llm.avoided_words import documents_by_word, find_avoided, score_avoided
 from trendlens.llm.bit_table import among, bit_table
-from trendlens.llm.texts import Texts, annotate, chunks, stored
+from trendlens.llm.texts import Texts, annotate, chunks, signed, stored
 from trendlens.session import work_dir
 
 ORDER = 4
@@ -81,8 +81,9 @@ def _grams(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return grams, first, np.maximum(first, places[1:] - ORDER + 1)
 
 
-def count_ngrams(docs: DataFrame) -> DataFrame:
-    """``gram`` and ``n`` over all texts, which can be compressed."""
+def count_grams_and_words(docs: DataFrame) -> DataFrame:
+    """``n`` by ``gram``, and the number of texts by ``word``; the other column is null. Texts can be compressed."""
+    schema = "gram long, word long, n long"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(1 << (ORDER * KIND_BITS), np.int64)
@@ -93,10 +94,12 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
                 np.add.at(edges, first, 1)
                 np.add.at(edges, last, -1)
                 np.add.at(seen, grams[np.cumsum(edges[:-1]) > 0], 1)
+                words, n = documents_by_word(texts)
+                yield pa.RecordBatch.from_arrays([pa.nulls(len(n), pa.int64()), pa.array(signed(words)), pa.array(n)], names=["gram", "word", "n"])
         found = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(seen[found])], names=["gram", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.nulls(len(found), pa.int64()), pa.array(seen[found])], names=["gram", "word", "n"])
 
-    return docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(count, schema).groupBy("gram", "word").agg(F.sum("n").alias("n"))
 
 
 def _discounts(counts: DataFrame) -> list[float]:
@@ -111,7 +114,11 @@ def _discounts(counts: DataFrame) -> list[float]:
 
 def train(trusted: DataFrame) -> CharacterModel:
     """The model of all given texts; without any, each character is as likely as any other."""
-    counts = count_ngrams(trusted).checkpoint()
+    return model_of(count_grams_and_words(trusted).where("gram is not null").select("gram", "n").checkpoint())
+
+
+def model_of(counts: DataFrame) -> CharacterModel:
+    """The model of n-grams (``gram``) that occur ``n`` times."""
     levels = [counts]
     for order in range(ORDER - 1, 0, -1):
         levels.append(levels[-1].groupBy(F.col("gram").bitwiseAND(F.lit((1 << (order * KIND_BITS)) - 1)).alias("gram")).agg(F.count("*").alias("n")))
@@ -183,9 +190,10 @@ def judge_perplexity(docs: DataFrame, trusted: DataFrame, quantile: float = QUAN
     work_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text", "lang", F.xxhash64("doc_id", "text").alias("text_id"))
     set_apart = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    learned = _texts_of(docs, trusted.where(~set_apart))
-    model = train(learned)
-    avoided = score_avoided(docs, find_avoided(docs, learned))
+    # Grams and words are counted together, so that the trusted texts are moved only once.
+    learned = count_grams_and_words(_texts_of(docs, trusted.where(~set_apart))).checkpoint()
+    model = model_of(learned.where("gram is not null").select("gram", "n"))
+    avoided = score_avoided(docs, find_avoided(docs, learned.where("word is not null").select("word", "n")))
     scored = perplexities(docs, model, drop=("text",)).select("text_id", "doc_id", "lang", "scores.*").join(avoided, "text_id", "left")
     scored = scored.drop("text_id").fillna(0.0, ["avoided"]).checkpoint()
     known = scored.join(trusted.where(set_apart), "doc_id", "left_semi").where("perplexity is not null")
