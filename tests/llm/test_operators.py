@@ -102,6 +102,14 @@ def test_repeats_are_cut(docs, empty):
     assert byte_repeats.remove_repeats(empty).count() == word_repeats.remove_repeats(empty).count() == 0
 
 
+def test_cuts_inside_characters_cost_only_these(spark):
+    """The accented letters around the passage share a byte with each other, so the repeat ends inside them."""
+    passage = prose("passage", 200)
+    rows = [(1, f"one é{passage}é first"), (2, f"two \u00a9{passage}è second"), (3, "été")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.text for r in byte_repeats.drop_repeats(table).collect()} == {1: "one  first", 2: "two  second", 3: "été"}
+
+
 def test_packing_round_trip(docs, empty):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR names no vocabulary")

@@ -58,11 +58,22 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     return repeated_spans(docs, segments, WIDTH, earlier_only=False)
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def _whole_characters(gone: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """``gone``, with all bytes of each UTF-8 character that has lost one."""
+    starts = (text & 0xC0) != 0x80
+    starts[:1] = True
+    lost = np.zeros(int(starts.sum()), bool)
+    character = np.cumsum(starts) - 1
+    lost[character[gone]] = True
+    return lost[character]
+
+
+def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
     """``docs`` with ``kept``, the bytes that are left of each text, ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     Removed is each byte of a string of 400 bytes that starts at any other place too, in the same text or
-    another; so no copy stays. A null text has no bytes. Earlier columns of these names are replaced.
+    another; so no copy stays. With ``whole_characters`` the rest of a character that this splits goes as well.
+    A null text has no bytes. Earlier columns of these names are replaced.
     """
     named = docs.withColumn("text_id", F.xxhash64("doc_id", "text"))
     spans = find_repeats(named.select("text_id", F.col("text_id").alias("doc_id"), "text"))
@@ -72,6 +83,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         for packed, found in zip(texts.each(), rows.column(rows.schema.get_field_index("spans")), strict=True):
             text = zstandard.decompress(packed)
             gone = covered(found.as_py(), len(text))
+            if whole_characters:
+                gone = _whole_characters(gone, np.frombuffer(text, np.uint8))
             sizes.append(len(text))
             removed.append(int(gone.sum()))
             parts.append(int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()))
@@ -87,5 +100,5 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 def drop_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with what is left of each text; a character that a cut has split goes as well."""
     order = docs.columns
-    left = remove_repeats(docs).withColumn("text", F.try_validate_utf8(F.col("kept").cast("string")))
+    left = remove_repeats(docs, whole_characters=True).withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
     return left.select(*order)
