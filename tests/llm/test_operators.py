@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import plain
-from trendlens.llm import byte_repeats, decontamination, languages, packing, perplexity, rule_ledger, shards, simhash, url_rules, word_repeats
+from trendlens.llm import byte_repeats, decontamination, languages, packing, perplexity, rule_ledger, shards, simhash, url_rules, word_pairs, word_repeats
 from trendlens.llm.components import connected_components
 
 DOCS = "doc_id long, text string, lang string, source string, matches string"
@@ -186,6 +186,21 @@ def test_perplexity(spark, docs, empty):
     assert perplexity.judge_perplexity(empty, trusted).count() == 0
 
 
+def test_perplexity_knows_all_pairs_of_trusted_texts(spark, monkeypatch):
+    """The same words in the usual order and in another, spelled alike; the broadcast table changes no result."""
+    draw = random.Random(5)
+    names = ["".join(draw.choices("aeioustrnl", k=6)) for _ in range(400)]
+    usual = [" ".join(names[(a + k) % 400] for k in range(40)) for a in (draw.randrange(400) for _ in range(300))]
+    mixed = [" ".join(draw.sample(names, 40)) for _ in range(30)]
+    table = spark.createDataFrame([(i, x, "aa") for i, x in enumerate(usual + mixed)] + [(0, usual[0], "aa")], "doc_id long, text string, lang string")
+    found = []
+    for size in (word_pairs.FREQUENT, 300, 0):
+        monkeypatch.setattr(word_pairs, "FREQUENT", size)
+        found.append(sorted((r.doc_id, r.perplexity) for r in perplexity.judge_perplexity(table, spark.range(200).withColumnRenamed("id", "doc_id")).collect()))
+    assert np.allclose(found[0], found[1], rtol=1e-4) and np.allclose(found[0], found[2], rtol=1e-4)
+    assert min(x for i, x in found[0] if i >= 300) > max(x for i, x in found[0] if i < 300)
+
+
 def test_words_that_trusted_texts_avoid(spark):
     """The foul words are made up here and spelled like all others."""
     draw, common = random.Random(3), prose("common", 300).split()

@@ -1,9 +1,9 @@
-"""Quality by perplexity: an interpolated modified Kneser-Ney model of character n-grams.
+"""Quality by perplexity: a Kneser-Ney model of word pairs, with a second one of characters for what it doesn't know.
 
-The n-grams of all trusted texts are counted task by task and summed by Spark; so are the continuation
-counts of the shorter ones. Joins of these counts, sharded by context, give each n-gram its discounted share
-and each context the weight of the shorter model. With 32 kinds of characters and n-grams of four, all
-probabilities fit in a table of a fixed 4 MB, whatever the corpus; tasks look up each n-gram there.
+The words and pairs of all trusted texts are counted, and each text is scored by joining its own with these counts
+(see :mod:`trendlens.llm.word_pairs`), so the model grows with the corpus. New words and the characters between words
+are spelled out by a small model of character n-grams: with 32 kinds of characters and n-grams of four, all its
+probabilities fit in a table of 4 MB. That table also judges the spelling of each text and of its worst stretch.
 
 A text is unusual if its perplexity lies above a quantile of the trusted texts in its language, or that of its
 worst stretch does: a few foul words don't show in the average of a long text. So that a few characters can't
@@ -17,7 +17,8 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,8 @@ from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
 from trendlens.llm.avoided_words import documents_by_word, find_avoided, score_avoided
 from trendlens.llm.bit_table import among, bit_table
-from trendlens.llm.texts import Texts, annotate, chunks, signed, stored
+from trendlens.llm.texts import Texts, Words, annotate, chunks, scan, signed, stored
+from trendlens.llm.word_pairs import PairModel, count_pairs, join_costs, pair_model, split_costs
 from trendlens.session import work_dir
 
 ORDER = 4
@@ -41,10 +43,8 @@ STRETCH_CHARS = 12
 QUANTILE = 0.999
 #: A language needs as many trusted texts for a limit of its own.
 LEAST_TRUSTED = 50
-#: The languages with the most trusted texts that get limits of their own.
-MAX_LANGUAGES = 100
 
-SCORES = StructType().add("perplexity", DoubleType()).add("worst", DoubleType())
+SCORES = StructType().add("settled", DoubleType()).add("n_chars", DoubleType()).add("spelling", DoubleType()).add("worst", DoubleType())
 
 @dataclass
 class CharacterModel:
@@ -67,8 +67,11 @@ def _kinds() -> np.ndarray:
     return np.array([kind(chr(x)) for x in range(1 << 16)], np.uint32)
 
 
-def _grams(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The n-gram at each character, and where those of each text begin and end; none crosses texts."""
+def _grams(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The n-gram at each character, where those of each text begin and end, and the characters before each byte.
+
+    No n-gram crosses texts.
+    """
     points = np.frombuffer(texts.data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
     kinds = _kinds()[np.minimum(points, 0xFFFF)]
     grams = np.zeros(max(0, len(kinds) - ORDER + 1), np.uint32)
@@ -78,28 +81,35 @@ def _grams(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     np.cumsum((texts.data & 0xC0) != 0x80, out=begins[1:])
     places = begins[texts.offsets]
     first = np.minimum(places[:-1], len(grams))
-    return grams, first, np.maximum(first, places[1:] - ORDER + 1)
+    return grams, first, np.maximum(first, places[1:] - ORDER + 1), begins
 
 
 def count_grams_and_words(docs: DataFrame) -> DataFrame:
-    """``n`` by ``gram``, and the number of texts by ``word``; the other column is null. Texts can be compressed."""
-    schema = "gram long, word long, n long"
+    """``n`` by ``gram``, the number of texts by ``word``, and ``n`` by pair of ``before`` and ``word``.
+
+    Columns that a row doesn't need are null. Texts can be compressed.
+    """
+    names = ["gram", "before", "word", "n"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(1 << (ORDER * KIND_BITS), np.int64)
         for batch in batches:
             for texts in stored(batch.column(0)):
-                grams, first, last = _grams(texts)
+                grams, first, last, _ = _grams(texts)
                 edges = np.zeros(len(grams) + 1, np.int64)
                 np.add.at(edges, first, 1)
                 np.add.at(edges, last, -1)
                 np.add.at(seen, grams[np.cumsum(edges[:-1]) > 0], 1)
                 words, n = documents_by_word(texts)
-                yield pa.RecordBatch.from_arrays([pa.nulls(len(n), pa.int64()), pa.array(signed(words)), pa.array(n)], names=["gram", "word", "n"])
+                none = pa.nulls(len(n), pa.int64())
+                yield pa.RecordBatch.from_arrays([none, none, pa.array(signed(words)), pa.array(n)], names=names)
+                before, words, n = count_pairs(texts)
+                yield pa.RecordBatch.from_arrays([pa.nulls(len(n), pa.int64()), pa.array(signed(before)), pa.array(signed(words)), pa.array(n)], names=names)
         found = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.nulls(len(found), pa.int64()), pa.array(seen[found])], names=["gram", "word", "n"])
+        none = pa.nulls(len(found), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(found), none, none, pa.array(seen[found])], names=names)
 
-    return docs.select("text").mapInArrow(count, schema).groupBy("gram", "word").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(count, ", ".join(f"{x} long" for x in names)).groupBy(*names[:3]).agg(F.sum("n").alias("n"))
 
 
 def _discounts(counts: DataFrame) -> list[float]:
@@ -109,7 +119,8 @@ def _discounts(counts: DataFrame) -> list[float]:
     if not all(n[1:]):
         return [0.5, 0.75, 0.9]
     y = n[1] / (n[1] + 2 * n[2])
-    return [min(i, max(0.0, i - (i + 1) * y * n[i + 1] / n[i])) for i in (1, 2, 3)]
+    # Nothing and all would leave n-grams or the shorter model without any probability.
+    return [min(i - 0.05, max(0.05, i - (i + 1) * y * n[i + 1] / n[i])) for i in (1, 2, 3)]
 
 
 def train(trusted: DataFrame) -> CharacterModel:
@@ -139,25 +150,42 @@ def model_of(counts: DataFrame) -> CharacterModel:
     return CharacterModel(logs, float((logs[shares["gram"].to_numpy()] * seen).sum() / seen.sum()) if len(seen) else float(logs[0]))
 
 
-def perplexities(docs: DataFrame, model: CharacterModel, into: str = "scores", drop: tuple[str, ...] = ()) -> DataFrame:
-    """Add the ``perplexity`` of each ``text`` by character and that of its ``worst`` stretch.
+def perplexities(docs: DataFrame, model: CharacterModel, pairs: PairModel) -> DataFrame:
+    """``docs`` without ``text``, but with its log-probability ``logs``, its ``n_chars``, ``spelling`` and ``worst`` stretch.
 
-    Both are null if the text has fewer than four characters.
+    The last two are perplexities by character model alone. All are null if the text has fewer than four characters.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared, known, frequent, new_word = docs.sparkSession.sparkContext.broadcast(model), pairs.known, pairs.frequent, pairs.new_word
+
+    def costs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+        """Sums over n-grams, where those of each text begin and end, and what :func:`split_costs` returns."""
+        grams, first, last, begins = _grams(texts)
+        sums = np.append(0.0, np.cumsum(shared.value.log_probs[grams], dtype=np.float64))
+
+        def spelling(words: Words) -> np.ndarray:
+            low, high = first[words.text], last[words.text]
+            return sums[np.clip(begins[words.ends] - ORDER + 1, low, high)] - sums[np.clip(begins[words.starts] - ORDER + 1, low, high)]
+
+        return sums, first, last, *split_costs(texts, spelling, known.value, frequent.value, new_word)
 
     def score(texts: Texts, rows: pa.RecordBatch) -> pa.Array:
-        grams, first, last = _grams(texts)
-        model, n = shared.value, last - first
-        sums = np.append(0.0, np.cumsum(model.log_probs[grams], dtype=np.float64))
-        logs = np.where(n > 0, sums[last * (n > 0)] - sums[first * (n > 0)], 0.0)
-        whole = np.exp(-(logs + TYPICAL_CHARS * model.typical) / (n + TYPICAL_CHARS))
+        sums, first, last, settled, _ = costs(texts)
+        typical, n = shared.value.typical, last - first
         width = np.minimum(n, STRETCH_CHARS)
         least = [(sums[a + w : b + 1] - sums[a : b + 1 - w]).min() for a, b, w in zip(first, last, width, strict=True)]
-        worst = np.exp(-(np.where(n > 0, least, 0.0) + (STRETCH_CHARS - width) * model.typical) / STRETCH_CHARS)
-        return pa.StructArray.from_arrays([pa.array(whole, mask=n == 0), pa.array(worst, mask=n == 0)], names=SCORES.names)
+        worst = np.exp(-(np.where(n > 0, least, 0.0) + (STRETCH_CHARS - width) * typical) / STRETCH_CHARS)
+        logs = sums[last] - sums[first] + settled
+        spelling = np.exp(-(sums[last] - sums[first] + TYPICAL_CHARS * typical) / (n + TYPICAL_CHARS))
+        return pa.StructArray.from_arrays([pa.array(x, pa.float64(), mask=n == 0) for x in (logs, n, spelling, worst)], names=SCORES.names)
+
+    def open_rows(texts: Texts, rows: pa.RecordBatch) -> list[np.ndarray]:
+        text, *columns = costs(texts)[-1]
+        head = np.append(True, text[1:] != text[:-1])[: len(text)]
+        return [rows.column("text_id").to_numpy(zero_copy_only=False)[text], head.astype(np.int32), *columns]
 
-    return annotate(docs, into, SCORES, score, drop=drop)
+    rest = join_costs(scan(docs.select("text_id", "text"), "text_id long, head int, gram long, n int, leading int, taken float", open_rows), pairs)
+    scored = annotate(docs, "scores", SCORES, score, drop=("text",)).select("*", "scores.*").drop("scores")
+    return scored.join(rest, "text_id", "left").withColumn("logs", F.col("settled") + F.coalesce("rest", F.lit(0.0))).drop("settled", "rest")
 
 
 def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -179,11 +207,11 @@ def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def judge_perplexity(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE) -> DataFrame:
-    """Per row of ``docs`` (``doc_id``, ``text``, ``lang``): its ``perplexity``, three measures in all, and ``kept``.
+    """Per row of ``docs`` (``doc_id``, ``text``, ``lang``): its ``perplexity``, four measures in all, and ``kept``.
 
-    The others are the perplexity of its ``worst`` stretch and ``avoided``, the weight of words that trusted texts
-    avoid. The models learn from four fifths of the documents whose ids are in ``trusted``; the others, which they
-    haven't seen, give the limits ``most``, ``most_worst`` and ``most_avoided``: quantiles of the trusted texts in
+    The others are the perplexities of its ``spelling`` and of its ``worst`` stretch, and ``avoided``, the weight of words
+    that trusted texts avoid. The models learn from four fifths of the documents whose ids are in ``trusted``; the others, which they
+    haven't seen, give the limits ``most``, ``most_spelling``, ``most_worst`` and ``most_avoided``: quantiles of the trusted texts in
     the language, or in all languages where there are few. Texts without a perplexity aren't kept; if nothing is
     trusted, nothing has a limit and all others are kept.
     """
@@ -193,16 +221,22 @@ def judge_perplexity(docs: DataFrame, trusted: DataFrame, quantile: float = QUAN
     # Grams and words are counted together, so that the trusted texts are moved only once.
     learned = count_grams_and_words(_texts_of(docs, trusted.where(~set_apart))).checkpoint()
     model = model_of(learned.where("gram is not null").select("gram", "n"))
-    avoided = score_avoided(docs, find_avoided(docs, learned.where("word is not null").select("word", "n")))
-    scored = perplexities(docs, model, drop=("text",)).select("text_id", "doc_id", "lang", "scores.*").join(avoided, "text_id", "left")
+    pairs = pair_model(learned.where("before is not null").select("before", "word", "n"), _discounts)
+    avoided = score_avoided(docs, find_avoided(docs, learned.where("word is not null and before is null").select("word", "n")))
+    scored = perplexities(docs, model, pairs).join(avoided, "text_id", "left")
     scored = scored.drop("text_id").fillna(0.0, ["avoided"]).checkpoint()
-    known = scored.join(trusted.where(set_apart), "doc_id", "left_semi").where("perplexity is not null")
-    measures = {"perplexity": "most", "worst": "most_worst", "avoided": "most_avoided"}
+    unseen = trusted.where(set_apart)
+    typical = scored.join(unseen, "doc_id", "left_semi").agg(F.sum("logs") / F.sum("n_chars")).first()[0]
+    typical = model.typical if typical is None else typical
+    perplexity = F.exp(-(F.col("logs") + TYPICAL_CHARS * typical) / (F.col("n_chars") + TYPICAL_CHARS))
+    scored = scored.select("doc_id", "lang", perplexity.alias("perplexity"), "spelling", "worst", "avoided")
+    known = scored.join(unseen, "doc_id", "left_semi").where("perplexity is not null")
+    measures = {"perplexity": "most", "spelling": "most_spelling", "worst": "most_worst", "avoided": "most_avoided"}
     limits = [F.percentile_approx(x, quantile, 10000).alias(name) for x, name in measures.items()]
     overall = known.agg(*limits).first()
     own = known.where("lang is not null").groupBy("lang").agg(*limits, F.count("*").alias("n"))
-    own = own.where(F.col("n") >= LEAST_TRUSTED).orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES).drop("n")
+    own = own.where(F.col("n") >= LEAST_TRUSTED).drop("n")
     limit = lambda name: F.coalesce(F.col(name), F.lit(overall[name]).cast("double"), F.lit(float("inf"))).alias(name)
     judged = scored.join(F.broadcast(own), "lang", "left").select("doc_id", "lang", *measures, *map(limit, measures.values()))
-    kept = (F.col("perplexity") <= F.col("most")) & (F.col("worst") <= F.col("most_worst")) & (F.col("avoided") <= F.col("most_avoided"))
+    kept = reduce(and_, (F.col(x) <= F.col(limit) for x, limit in measures.items()))
     return judged.withColumn("kept", F.coalesce(kept, F.lit(False)))

@@ -190,15 +190,16 @@ def annotate(
 
 
 def scan(df: DataFrame, schema: str, function: Callable[[Texts, pa.RecordBatch], list[np.ndarray]], text: str = "text", size: int = CHUNK_BYTES) -> DataFrame:
-    """New rows of whole numbers, any number for each text, from the columns that ``function`` returns."""
+    """New rows of numbers (int, long or float), any number for each text, from the columns that ``function`` returns."""
     place = df.columns.index(text)
     fields = [x.split() for x in schema.split(",")]
+    kinds = {"int": pa.int32(), "long": pa.int64(), "float": pa.float32()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in chunks(batch.column(place), size):
                 made = function(texts, batch.slice(texts.rows.start, len(texts)))
-                arrays = [pa.array(x, pa.int32() if kind == "int" else pa.int64()) for x, (_, kind) in zip(made, fields, strict=True)]
+                arrays = [pa.array(x, kinds[kind]) for x, (_, kind) in zip(made, fields, strict=True)]
                 yield pa.RecordBatch.from_arrays(arrays, names=[name for name, _ in fields])
 
     return df.mapInArrow(run, schema)
