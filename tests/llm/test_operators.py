@@ -173,6 +173,14 @@ def test_language_on_held_out_texts(spark, docs, empty):
     assert not {0, 1, 2, 3} & {r.doc_id for r in languages.keep_identified(docs, model).collect()}
 
 
+def test_language_of_short_texts_ignores_their_neighbours(spark):
+    rows = [("abab" * 9, "aa"), ("acbc" * 9, "bb"), ("bcab" * 9, "cc")]
+    model = languages.train_languages(spark.createDataFrame(rows, "text string, lang string").coalesce(1))
+    texts = [x for other in ("abab", "cbcb", "bcab", "caca") for x in ("ab", other * 5, "a", other)] + ["ab", "a"]
+    found = languages.predict_language(spark.createDataFrame([(x,) for x in texts], "text string").coalesce(1), model).collect()
+    assert all(len({r.language for r in found if r.text == x}) == 1 for x in ("a", "ab"))
+
+
 def test_perplexity(spark, docs, empty):
     usual = [(i, prose(i, 60), "aa") for i in range(300)]
     strange = [(1000 + i, "".join(random.Random(i).choices("XQ#zwkj%", k=300)), "aa") for i in range(20)]

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlens.llm.texts import Texts, annotate, chunks, totals
+from trendlens.llm.texts import Texts, annotate, chunks
 
 BUCKET_BITS = 16
 LENGTHS = (2, 3)
@@ -42,7 +42,7 @@ def _characters(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _buckets(points: np.ndarray, length: int) -> np.ndarray:
-    """Of the n-gram at each place; n-grams that cross texts are as rare as texts and do no harm."""
+    """Of the n-gram at each place, also of those that cross texts."""
     total = np.full(max(0, len(points) - length + 1), length, np.uint32)
     for i in range(length):
         total = (total ^ points[i : i + len(total)]) * np.uint32(0x9E3779B1)
@@ -50,6 +50,11 @@ def _buckets(points: np.ndarray, length: int) -> np.ndarray:
     return total >> np.uint32(32 - BUCKET_BITS)
 
 
+def _rounded(logs: np.ndarray) -> np.ndarray:
+    """To steps of 2 ** -16, so that sums are exact and don't depend on what was added up before."""
+    return (np.round(logs * 65536) / 65536).astype(np.float32)
+
+
 def train_languages(docs: DataFrame, smoothing: float = 0.1) -> LanguageModel:
     """Learn from all rows with a ``text`` and a ``lang``; without any, the model knows no language."""
     labelled = docs.select("text", "lang").where(F.col("text").isNotNull() & F.col("lang").isNotNull())
@@ -63,9 +68,10 @@ def train_languages(docs: DataFrame, smoothing: float = 0.1) -> LanguageModel:
             column = np.array([place.get(x, -1) for x in batch.column("lang").to_pylist()], np.int64)
             for texts in chunks(batch.column("text")):
                 points, begins = _characters(texts)
-                owner = np.repeat(column[texts.rows], np.diff(begins))
+                languages_at, ends = (np.repeat(x, np.diff(begins)) for x in (column[texts.rows], begins[1:]))
                 for length in LENGTHS:
                     buckets = _buckets(points, length)
+                    owner = np.where(np.arange(len(points)) + length <= ends, languages_at, -1)
                     for i in np.unique(column[texts.rows]):
                         if i >= 0:
                             seen[i] += np.bincount(buckets[owner[: len(buckets)] == i], minlength=seen.shape[1])
@@ -77,7 +83,7 @@ def train_languages(docs: DataFrame, smoothing: float = 0.1) -> LanguageModel:
         summed = labelled.mapInArrow(count, "language long, bucket long, n long").groupBy("language", "bucket").agg(F.sum("n").alias("n")).toArrow()
         counts[summed["language"].to_numpy(), summed["bucket"].to_numpy()] += summed["n"].to_numpy()
     rows = np.array([r["count"] for r in sorted(known, key=lambda r: r["lang"])], float)
-    return LanguageModel(languages, np.log(rows / max(1, rows.sum())), np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32))
+    return LanguageModel(languages, np.log(rows / max(1, rows.sum())), _rounded(np.log(counts / counts.sum(axis=1, keepdims=True))))
 
 
 def predict_language(docs: DataFrame, model: LanguageModel, into: str = "language", drop: tuple[str, ...] = ()) -> DataFrame:
@@ -96,9 +102,12 @@ def predict_language(docs: DataFrame, model: LanguageModel, into: str = "languag
             return pa.StructArray.from_arrays([pa.array([UNKNOWN] * len(texts)), pa.array(np.zeros(len(texts)))], names=["lang_pred", "score"])
         logs = np.repeat(model.log_priors[:, None], len(texts), axis=1)
         for length in LENGTHS:
-            buckets, inside = _buckets(points, length), np.minimum(begins, max(0, len(points) - length + 1))
+            buckets = _buckets(points, length)
+            first = np.minimum(begins[:-1], len(buckets))
+            last = np.maximum(first, begins[1:] - length + 1)
             for i, row in enumerate(model.log_probs):
-                logs[i] += totals(row[buckets], inside)
+                sums = np.append(0.0, np.cumsum(row[buckets], dtype=np.float64))
+                logs[i] += sums[last] - sums[first]
         best = logs.argmax(axis=0)
         score = 1 / np.exp(logs - logs.max(axis=0)).sum(axis=0)
         names = [model.languages[i] if ok else UNKNOWN for i, ok in zip(best, letters, strict=True)]
