@@ -181,6 +181,18 @@ def test_language_of_short_texts_ignores_their_neighbours(spark):
     assert all(len({r.language for r in found if r.text == x}) == 1 for x in ("a", "ab"))
 
 
+def test_all_languages_are_learned(spark, monkeypatch):
+    """103 languages of a letter each; smaller matrices and more passes give the same result."""
+    rows = [(chr(0x4E00 + i) * 20, f"l{i:03}") for i in range(103)]
+    table = spark.createDataFrame(rows, "text string, lang string").coalesce(1)
+    results = []
+    for size in (languages.AT_ONCE, 40, 200):
+        monkeypatch.setattr(languages, "AT_ONCE", size)
+        results.append({r.lang: r.language for r in languages.predict_language(table, languages.train_languages(table)).collect()})
+    assert all(lang == found.lang_pred for lang, found in results[0].items()) and len(results[0]) == 103
+    assert all(abs(found.score - x[lang].score) < 1e-9 for x in results[1:] for lang, found in results[0].items())
+
+
 def test_perplexity(spark, docs, empty):
     usual = [(i, prose(i, 60), "aa") for i in range(300)]
     strange = [(1000 + i, "".join(random.Random(i).choices("XQ#zwkj%", k=300)), "aa") for i in range(20)]
