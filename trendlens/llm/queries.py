@@ -7,11 +7,26 @@ row per document, piece or page with compact digests of the result.
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm import byte_repeats, decontamination, languages, packing, perplexity, rule_ledger, shards, simhash, url_rules, word_repeats
+from trendlens.llm import (
+    byte_repeats,
+    decontamination,
+    languages,
+    merkle_manifest,
+    packing,
+    perplexity,
+    rule_ledger,
+    set_join,
+    shards,
+    simhash,
+    target_sampling,
+    url_rules,
+    word_repeats,
+)
 
 POLICY = "web-1"
 
@@ -117,3 +132,24 @@ def perplexity_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, labels = table(spark, tables_dir, "documents").select("doc_id", "text", "lang"), table(spark, tables_dir, "labels")
     trusted = labels.where((F.col("quality") == 1) & (F.col("toxic") == 0)).select("doc_id").distinct()
     return perplexity.judge_perplexity(docs, trusted)
+
+
+def benchmark_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble those of benchmark items."""
+    docs, benchmark = table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark")
+    drawn = target_sampling.sample_like(docs, benchmark)
+    return drawn.select("doc_id", "features.n_features", "features.weight", "score", "rank")
+
+
+def manifest_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's proof in the manifest of all documents, tried on a copy in which a third lost their capitals."""
+    docs = table(spark, tables_dir, "documents")
+    digest = lambda text: merkle_manifest.row_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, F.translate("text", ascii_uppercase, ascii_lowercase)).otherwise(F.col("text"))
+    rows = docs.select(F.col("lang").alias("group"), "doc_id", digest(F.col("text")).alias("leaf"), digest(altered).alias("current"))
+    return merkle_manifest.prove_rows(rows)
+
+
+def similar_set_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by nine tenths or more of their three-word shingles."""
+    return set_join.similar_groups(table(spark, tables_dir, "documents").select("doc_id", "text"))
