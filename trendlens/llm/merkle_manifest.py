@@ -72,7 +72,6 @@ def _number(rows: DataFrame, *order: str) -> DataFrame:
 
     Rows are dealt out by range, so a tree with most of the rows is sorted in many tasks.
     """
-    work_dir(rows.sparkSession)
     at = rows.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order).withColumn("at", F.monotonically_increasing_id())
     at = at.withColumn("part", F.shiftright("at", 33)).checkpoint()
     tree = Window.partitionBy("tree")
@@ -143,7 +142,9 @@ def prove_rows(rows: DataFrame, height: int = LEVELS) -> DataFrame:
     many levels a task builds at a time and changes no result.
     """
     tree = F.coalesce(F.concat(F.lit("="), "group"), F.lit(""))
-    leaves = _number(rows.select(tree.alias("tree"), "doc_id", F.col("leaf").alias("digest"), "current"), "doc_id", "digest", "current")
+    work_dir(rows.sparkSession)
+    digests = rows.select(tree.alias("tree"), "doc_id", F.col("leaf").alias("digest"), "current").checkpoint()
+    leaves = _number(digests, "doc_id", "digest", "current")
     layers = _climb(leaves, height)
     subroots = layers[-1].select(F.lit("").alias("tree"), F.col("tree").alias("name"), "digest")
     groups = _number(subroots, "name").checkpoint()
