@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, DataType, StructField, StructType
 
 #: Bytes of text that are turned into arrays at once; a longer document is taken alone.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 _ODD = 0x9E3779B97F4A7C15
 _SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -53,7 +53,7 @@ class Spans:
     """64-bit hashes of any spans of one sequence, each from two running sums."""
 
     def __init__(self, values: np.ndarray) -> None:
-        up, self._down = _powers(1 << max(20, len(values).bit_length()))
+        up, self._down = _powers(1 << max(18, len(values).bit_length()))
         self._sums = np.zeros(len(values) + 1, np.uint64)
         np.cumsum(values * up[: len(values)], out=self._sums[1:])
 
