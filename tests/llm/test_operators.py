@@ -102,6 +102,14 @@ def test_repeats_are_cut(docs, empty):
     assert byte_repeats.remove_repeats(empty).count() == word_repeats.remove_repeats(empty).count() == 0
 
 
+def test_cut_texts_keep_columns_with_any_name(spark):
+    names = ["text_id", "spans", "n_bytes", "n_removed", "n_spans", "kept", "cut", "packed", "row"]
+    rows = [(i, x, *(f"{name}{i}" for name in names)) for i, x in enumerate(TEXTS)]
+    table = spark.createDataFrame(rows, f"doc_id long, text string, {', '.join(f'{x} string' for x in names)}")
+    left = byte_repeats.drop_repeats(table)
+    assert left.columns == table.columns and sorted(left.drop("text").collect()) == sorted(table.drop("text").collect())
+
+
 def test_cuts_inside_characters_cost_only_these(spark):
     """The accented letters around the passage share a byte with each other, so the repeat ends inside them."""
     passage = prose("passage", 200)
