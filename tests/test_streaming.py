@@ -87,8 +87,7 @@ def test_windowed_trends_drop_messages_behind_the_watermark(spark, scratch):
     q = jobs.run_windowed_trends(spark, landing, WATCH, paths, lateness="2 hours", trigger={"availableNow": True},
                                  max_files_per_trigger=1, state_partitions=2)
     q.awaitTermination()
-    got = {(r.hour_start.hour, r.tag): r.n for r in jobs.current_from_updates(spark, paths.output,
-                                                                            ["hour_start", "tag"]).collect()}
+    got = {(r.hour_start.hour, r.tag): r.n for r in jobs.hourly_tags(paths.output).read(spark).collect()}
     assert got == {(10, "#covid"): 1, (14, "#covid"): 1, (14, "#italia"): 1, (13, "#covid"): 1}
 
 

@@ -3,10 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trendlens.operators import archive as A
+from trendlens.operators import hashtags as H
+from trendlens.operators import polarity as P
+from trendlens.operators.filters import filter_languages
+from trendlens.plans import common
+from trendlens.plans.teams import label_topic_lines
 from trendlens.session import new_work_path
 from trendlens.sources import feed as feed_src
+from trendlens.sources.snapshots import SnapshotWriter
 from trendlens.sources.tables import read_table
 
 
@@ -43,6 +50,35 @@ def apply_delete_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def nightly_archive_refresh(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Bring the feed into the archive, honour deletions, and republish both reports from the result.
+
+    Below ``target``, a new folder, come the refreshed archive (``posts``), the rejected messages (``quarantine``) and
+    a snapshot file for each job (``trends``, ``teams``). Whatever is there has its ``_SUCCESS`` marker only once it
+    is complete, and the old archive stays as it is, so a failed run can be repeated with another folder. The result
+    lists the published lines: ``job, line_no, key, n``.
+    """
+    target = target or new_work_path(spark, "archive-refresh")
+    feed = read_table(spark, tables_dir, "feed_messages")
+    feed_src.quarantine_feed_rejects(feed).write.parquet(f"{target}/quarantine")
+    versions = A.feed_versions(feed_src.parse_feed_messages_with_authors(feed))
+    merged = A.merge_versions(read_table(spark, tables_dir, "posts"), versions)
+    merged.join(feed_src.deleted_post_ids(feed), "post_id", "left_anti").select(*merged.columns).write.parquet(f"{target}/posts")
+    posts = filter_languages(spark.read.parquet(f"{target}/posts")).where(F.col("text").isNotNull())
+    top = H.top_k(H.count_tags(H.tag_hits(posts, common.tags(spark, tables_dir))))
+    polarity = P.polarity_counts(label_topic_lines(posts.select("post_id", "ingested_at", "text"), tables_dir, []))
+    results = {
+        "trends": top.select(F.col("tag").alias("key"), "n", F.col("rank").alias("ord")),
+        "teams": P.sort_by_key(P.snapshot_keys(polarity), 50).select("key", "n", F.col("line_no").alias("ord")),
+    }
+    published = []
+    for job, rows in results.items():
+        writer = SnapshotWriter(f"{target}/{job}")
+        writer.write(rows, 0)
+        published.append(writer.read(0).select(F.lit(job).alias("job"), "line_no", "key", "n"))
+    return published[0].union(published[1])
+
+
 # ---------------------------------------------------------------------------------------------
 # Expected-result query (DuckDB) stating what latest_post_versions returns.
 

@@ -33,10 +33,15 @@ def labelled_topic_lines(spark: SparkSession, tables_dir: str, extra: list[str]
     Columns: post_id, ingested_at, line_no, ``extra`` post columns, topics, compound, polarity, topic.
     """
     extra = [] if extra is None else extra
-    topics = common.topics(spark, tables_dir)
-    src = common.posts(spark, tables_dir, ["post_id", "ingested_at", *extra, "text"])
-    lines = split_post_lines(src, ["post_id", "ingested_at", *extra])
-    tagged = lines.withColumn("topics", topics_of(F.lower("line"), topics)).where(F.size("topics") > 0)
+    posts = common.posts(spark, tables_dir, ["post_id", "ingested_at", *extra, "text"])
+    return label_topic_lines(posts, tables_dir, extra, threshold)
+
+
+def label_topic_lines(posts: DataFrame, tables_dir: str, extra: list[str], threshold: float = 0.0) -> DataFrame:
+    """The same for any table of posts."""
+    spark = posts.sparkSession
+    lines = split_post_lines(posts, ["post_id", "ingested_at", *extra])
+    tagged = lines.withColumn("topics", topics_of(F.lower("line"), common.topics(spark, tables_dir))).where(F.size("topics") > 0)
     scored = score_lines(tagged, common.lexicon(spark, tables_dir), common.rules(spark, tables_dir))
     labelled = P.label_polarity(scored, threshold)
     return labelled.withColumn("topic", F.explode("topics"))

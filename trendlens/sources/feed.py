@@ -145,11 +145,16 @@ def observe_rejects(classified: DataFrame, name: Observation | str) -> DataFrame
     )
 
 
-def deleted_post_ids(feed: DataFrame) -> DataFrame:
-    """The ids (``post_id``, each once) that delete notices name: ``{"delete":{"status":{"id":12}}}``."""
+def delete_notices(feed: DataFrame) -> DataFrame:
+    """Messages that delete a post, ``{"delete":{"status":{"id":12}}}``: ``seq_no, channel, received_at, post_id``."""
     status_id = F.try_variant_get("_v", "$.delete.status.id", "variant")
     notices = classify(feed).where(_kind(status_id).isin(*_INTEGER_TYPES))
-    return notices.select(F.try_variant_get("_v", "$.delete.status.id", "bigint").alias("post_id")).distinct()
+    return notices.select("seq_no", "channel", "received_at", F.try_variant_get("_v", "$.delete.status.id", "bigint").alias("post_id"))
+
+
+def deleted_post_ids(feed: DataFrame) -> DataFrame:
+    """The ids (``post_id``) that delete notices name, each once."""
+    return delete_notices(feed).select("post_id").distinct()
 
 
 def dedupe_feed_messages(feed: DataFrame) -> DataFrame:
