@@ -128,6 +128,17 @@ def test_feed_counts(spark, tables):
     assert _rows(feed.tracked_term_hits(spark, tables)) == [("teams", "#ferrari", 0), ("trends", "#covid", 2), ("trends", "#new", 0)]
 
 
+def test_failed_relay_lands_no_lines(spark, tables, scratch):
+    """The rejects can't be written, since a file has the name of their folder; the next run lands each line once."""
+    source = spark.read.parquet(f"{tables}/feed_messages.parquet")
+    with open(f"{scratch}/taken", "w") as file:
+        file.write("not a folder")
+    with pytest.raises(Exception):
+        feed.relay_feed(source, "trends", ["#covid"], f"{scratch}/first", f"{scratch}/text", f"{scratch}/taken")
+    feed.relay_feed(source, "trends", ["#covid"], f"{scratch}/second", f"{scratch}/text", f"{scratch}/rejects")
+    assert spark.read.text(f"{scratch}/text").count() == spark.read.parquet(f"{scratch}/second").count() > 0
+
+
 def test_relay_counts_and_lines(spark, tables, scratch):
     source = spark.read.parquet(f"{tables}/feed_messages.parquet")
     counts = feed.relay_feed(source, "trends", ["#covid"], f"{scratch}/rows", f"{scratch}/text", f"{scratch}/rejects")

@@ -1,5 +1,7 @@
 import json
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from trendlens.functions.sentiment import lexicon_dict
@@ -118,6 +120,16 @@ def test_finished_snapshots_stay_as_they_are(spark, scratch):
     assert [r.n for r in writer.read(0).collect()] == [1]
 
 
+def test_fresh_checkpoint_needs_a_fresh_output_folder(spark, scratch):
+    _land(spark, f"{scratch}/feed", BATCHES[0], 0)
+    start = lambda name: jobs.run_hashtag_trends(spark, f"{scratch}/feed", WATCH, jobs.StreamPaths(f"{scratch}/{name}", f"{scratch}/out"),
+                                                 trigger={"availableNow": True}, state_partitions=2)
+    start("first").awaitTermination()
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        start("second").awaitTermination()
+    start("first").awaitTermination()
+
+
 def test_logged_errors_do_not_stop_the_stream(spark, capsys):
     def broken(df, batch_id):
         raise ValueError("no space")

@@ -114,6 +114,23 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def claim_folder(spark: SparkSession, folder: str) -> None:
+    """Within a stream: refuse a folder that holds the batches of another stream.
+
+    A stream with a fresh checkpoint counts as another one. Its batch numbers begin anew, so results that the
+    folder already has would hide the new ones. Outside a stream, any folder will do.
+    """
+    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if query is None:
+        return
+    fs, mark = _hadoop_path(spark, f"{folder}/_stream={query}")
+    if fs.exists(mark):
+        return
+    if fs.exists(mark.getParent()) and any(x.getPath().getName().startswith("_stream=") for x in fs.listStatus(mark.getParent())):
+        raise ValueError(f"{folder} holds the results of a stream with another checkpoint; use a new folder")
+    fs.create(mark).close()
+
+
 class SnapshotWriter:
     """Versioned ``key<TAB>count`` publisher rooted at one folder.
 
@@ -130,6 +147,7 @@ class SnapshotWriter:
         return f"{self.folder}/batch_id={batch_id}"
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
+        claim_folder(rows.sparkSession, self.folder)
         fs, marker = _hadoop_path(rows.sparkSession, f"{self.path(batch_id)}/_SUCCESS")
         if fs.exists(marker):
             return

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.sources.snapshots import _hadoop_path
+from trendlens.sources.snapshots import _hadoop_path, claim_folder
 
 MERGE_EVERY = 16
 
@@ -58,6 +58,7 @@ class UpdateTable:
     def write(self, changed: DataFrame, batch_id: int) -> None:
         """Store the rows that a micro-batch changed, and merge the table if it is time."""
         spark = changed.sparkSession
+        claim_folder(spark, self.folder)
         path = f"{self.folder}/batch_id={batch_id}"
         changed.select(*spark.createDataFrame([], self.schema).columns).write.mode("overwrite").parquet(path)
         self._written[batch_id] = path
