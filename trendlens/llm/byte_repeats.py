@@ -99,6 +99,7 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame
 
 def drop_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with what is left of each text; a character that a cut has split goes as well. All other columns stay."""
-    rows = docs.select("doc_id", "text", F.struct(*(F.col(f"`{x}`") for x in docs.columns)).alias("row"))
+    others = F.struct("doc_id", *(F.col(f"`{x}`") for x in docs.columns if x.lower() not in ("doc_id", "text")))
+    rows = docs.select("doc_id", "text", others.alias("row"))
     left = remove_repeats(rows, whole_characters=True).withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
     return left.select(*(F.col("text") if x.lower() == "text" else F.col("row")[x].alias(x) for x in docs.columns))
