@@ -18,6 +18,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, DataType, StructField, StructType
 
+from trendlens.session import new_work_path
+
 #: Bytes of text that are turned into arrays at once; a longer document is taken alone.
 CHUNK_BYTES = 1 << 18
 
@@ -226,6 +228,16 @@ def free_shuffles(spark: SparkSession) -> None:
     spark.sparkContext._jvm.System.gc()
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table in the shared work folder, which cuts its lineage.
+
+    Unlike a checkpoint it is compressed, and Spark knows its size when it plans joins, so it broadcasts small ones.
+    """
+    path = new_work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def signed(hashes: np.ndarray) -> np.ndarray:
     """64-bit hashes as Spark's longs."""
     return hashes.view(np.int64)
