@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import plain
-from trendlens.llm import byte_repeats, decontamination, languages, packing, perplexity, rule_ledger, shards, simhash, url_rules, word_pairs, word_repeats
+from trendlens.llm import bit_table, byte_repeats, decontamination, languages, packing, perplexity, repeats, rule_ledger, shards, simhash, url_rules, word_pairs, word_repeats
+from trendlens.llm.texts import written
 from trendlens.operators.components import connected_components
 
 DOCS = "doc_id long, text string, lang string, source string, matches string"
@@ -102,6 +103,16 @@ def test_repeats_are_cut(docs, empty):
     assert byte_repeats.remove_repeats(empty).count() == word_repeats.remove_repeats(empty).count() == 0
 
 
+def test_full_bit_tables_change_no_cut(docs, monkeypatch):
+    """In tables of 128 bits these texts stand for a large corpus in large ones."""
+    monkeypatch.setattr(bit_table, "BITS", 7)
+    marked = []
+    monkeypatch.setattr(repeats, "written", lambda df, name: marked.append(name) or written(df, name))
+    assert {r.doc_id: bytes(r.kept) for r in byte_repeats.remove_repeats(docs).collect()} == dict(enumerate(plain.without_byte_repeats(TEXTS)))
+    assert {r.doc_id: r.kept.decode() for r in word_repeats.remove_repeats(docs).collect()} == plain.without_word_repeats(list(enumerate(TEXTS)))
+    assert marked == ["marked-texts"] * 2
+
+
 def test_cut_texts_keep_columns_with_any_name(spark):
     names = ["text_id", "spans", "n_bytes", "n_removed", "n_spans", "kept", "cut", "packed", "row"]
     rows = [(i, x, *(f"{name}{i}" for name in names)) for i, x in enumerate(TEXTS)]

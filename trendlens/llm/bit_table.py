@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 BITS = 27
 
 
-def bit_table(hashes: DataFrame, column: str, bits: int = BITS) -> Broadcast:
-    """The broadcast table of a column of longs; Spark joins the bits, so at most ``2 ** bits`` reach the driver."""
+def bit_table(hashes: DataFrame, column: str) -> Broadcast:
+    """The broadcast table of a column of longs; Spark joins the bits, so at most ``2 ** BITS`` reach the driver."""
+    bits = BITS
     bit = F.expr(f"shiftleft(1L, CAST(shiftrightunsigned({column}, {64 - bits}) & 63 AS INT))")
     words = hashes.groupBy(F.shiftrightunsigned(column, 70 - bits).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
     table = np.zeros(1 << (bits - 6), np.int64)
@@ -29,3 +30,8 @@ def among(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which hashes can be in the set."""
     bits = len(table).bit_length() + 5
     return (table[hashes >> np.uint64(70 - bits)] >> ((hashes >> np.uint64(64 - bits)) & np.uint64(63))) & np.uint64(1) == 1
+
+
+def fill(table: np.ndarray) -> float:
+    """The share of bits that are set, which is also the share of other hashes that pass."""
+    return float(np.bitwise_count(table).sum()) / (64 * len(table))

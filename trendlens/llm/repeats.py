@@ -5,7 +5,8 @@ from the window's own content, so that equal windows have equal anchors. Neighbo
 anchor form a *segment*, which is one row with a hash of the anchor and one of all its symbols. Segments
 that are equal as a whole settle all their windows at once. Only where segments with the same anchor differ,
 at the ends of repeated passages, are single windows compared, and there one document stands for all that
-have the same segment.
+have the same segment. A bit table tells these segments; in a large corpus, where it would let too many others
+pass, a join tells them instead and the texts carry their places.
 
 Hashes have 64 bits. All counting is exact and covers all texts; groups of copies shrink to one row a task
 before the shuffle.
@@ -18,13 +19,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlens.llm.bit_table import among, bit_table
-from trendlens.llm.texts import Spans, Texts, free_shuffles, mixed, scan, signed
+from trendlens.llm.bit_table import among, bit_table, fill
+from trendlens.llm.texts import Spans, Texts, free_shuffles, mixed, scan, signed, written
 from trendlens.session import work_dir
 
+#: Fullest bit table that still tells segments whose windows are compared one by one.
+MOST_FILLED = 1 / 64
+
 
 @dataclass
 class Segments:
@@ -71,18 +76,33 @@ def repeated_spans(docs: DataFrame, segments: Callable[[Texts], Segments], width
     groups = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("n").alias("fewest"), F.min("doc").alias("least"), F.max("doc").alias("most"))
     free_shuffles(docs.sparkSession)
     unsettled = groups.where((F.col("kinds") > 1) & (F.expr("least < most") if earlier_only else F.expr("fewest = 1"))).select("anchor")
-    partial = bit_table(_hashed(kinds.join(unsettled, "anchor").select("whole", "doc")), "both")
+    in_question = _hashed(kinds.join(unsettled, "anchor").select("whole", "doc"))
+    partial = bit_table(in_question, "both")
+
+    def list_places(texts: Texts, rows: pa.RecordBatch) -> list[np.ndarray]:
+        s, (ids, documents) = segments(texts), owners(rows)
+        both = _both(s.symbols.hashes(s.first, s.last + width), documents[s.text])
+        found = among(partial.value, both)
+        return [ids[s.text[found]], signed(both[found]), (s.first - s.origin)[found]]
 
-    def windows(s: Segments, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    if fill(partial.value) > MOST_FILLED:
+        places = scan(docs, "text_id long, both long, place long", list_places).join(in_question, "both", "left_semi")
+        docs = written(docs.join(places.groupBy("text_id").agg(F.collect_set("place").alias("places")), "text_id", "left"), "marked-texts")
+        free_shuffles(docs.sparkSession)
+
+    def windows(s: Segments, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of the segments in question: their numbers, and the start and hash of each window."""
-        asked = np.flatnonzero(among(partial.value, _both(s.symbols.hashes(s.first, s.last + width), documents[s.text])))
+        if "places" in rows.schema.names:
+            asked = np.flatnonzero(_marked(s, rows.column("places")))
+        else:
+            asked = np.flatnonzero(among(partial.value, _both(s.symbols.hashes(s.first, s.last + width), owners(rows)[1][s.text])))
         length = (s.last - s.first + 1)[asked]
         starts = np.arange(length.sum()) + np.repeat(s.first[asked] - np.cumsum(length) + length, length)
         return np.repeat(asked, length), starts, s.symbols.hashes(starts, starts + width)
 
     def list_windows(texts: Texts, rows: pa.RecordBatch) -> list[np.ndarray]:
         s, documents = segments(texts), owners(rows)[1]
-        owner, _, hashes = windows(s, documents)
+        owner, _, hashes = windows(s, rows)
         return [documents[s.text[owner]] * earlier_only, signed(hashes)]
 
     single = scan(docs, "doc_id long, whole long", list_windows).groupBy("whole").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc"))
@@ -92,7 +112,7 @@ def repeated_spans(docs: DataFrame, segments: Callable[[Texts], Segments], width
 
     def list_spans(texts: Texts, rows: pa.RecordBatch) -> list[np.ndarray]:
         s, (ids, documents) = segments(texts), owners(rows)
-        owner, starts, hashes = windows(s, documents)
+        owner, starts, hashes = windows(s, rows)
         owner, first, last = np.append(np.arange(len(s.first)), owner), np.append(s.first, starts), np.append(s.last, starts)
         hashes = np.append(s.symbols.hashes(s.first, s.last + width), hashes)
         found = among(known.value, hashes)
@@ -105,6 +125,12 @@ def repeated_spans(docs: DataFrame, segments: Callable[[Texts], Segments], width
     return spans.groupBy("text_id").agg(F.collect_list("span").alias("spans"))
 
 
+def _marked(s: Segments, places: pa.ListArray) -> np.ndarray:
+    """Which segments begin at one of the ``places`` of their text."""
+    text = np.repeat(np.arange(len(places)), pc.fill_null(pc.list_value_length(places), 0))
+    return np.isin((s.text << 40) | (s.first - s.origin), (text << 40) | places.flatten().to_numpy())
+
+
 def _hashed(pairs: DataFrame) -> DataFrame:
     """One hash of each segment and the document that stands for it."""
 
