@@ -16,8 +16,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Parts into which the URLs of one domain are dealt; each is swept apart, past all rules of the domain.
-PARTS = 64
+#: URLs are dealt into parts of about this many, as a third of all can share a domain; each part is swept apart, past
+#: all rules of the domain.
+PART_PAGES = 1 << 20
+#: Fewest parts, so that small tables use many cores too.
+LEAST_PARTS = 64
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -32,13 +35,15 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", parts: int = PARTS) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", parts: int | None = None) -> DataFrame:
     """Per row of ``pages`` (``page_id``, ``url``): ``host``, ``path``, the longest fitting ``rule`` and its ``verdict``.
 
     ``rules`` has ``host``, ``path`` and ``verdict``. Of equal rules with different verdicts, the last in
     alphabetical order holds (block before allow); of equally long rules, the one with the longer host. Where
-    none fits, ``rule`` is null and the verdict is ``default``. A null URL has an empty host and path.
+    none fits, ``rule`` is null and the verdict is ``default``. A null URL has an empty host and path. The number of
+    ``parts`` follows that of the pages unless it is given.
     """
+    parts = parts or max(LEAST_PARTS, pages.count() // PART_PAGES)
     unique = rules.where(F.col("host").isNotNull() & F.col("path").isNotNull()).groupBy("host", "path").agg(F.max("verdict").alias("verdict"))
     deepest = unique.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
     labels = F.split("host", r"\.")
