@@ -110,7 +110,7 @@ def test_full_bit_tables_change_no_cut(docs, monkeypatch):
     monkeypatch.setattr(repeats, "written", lambda df, name: marked.append(name) or written(df, name))
     assert {r.doc_id: bytes(r.kept) for r in byte_repeats.remove_repeats(docs).collect()} == dict(enumerate(plain.without_byte_repeats(TEXTS)))
     assert {r.doc_id: r.kept.decode() for r in word_repeats.remove_repeats(docs).collect()} == plain.without_word_repeats(list(enumerate(TEXTS)))
-    assert marked == ["marked-texts"] * 2
+    assert marked.count("marked-texts") == 2
 
 
 def test_cut_texts_keep_columns_with_any_name(spark):

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.llm.bit_table import among, bit_table
-from trendlens.llm.texts import ALPHANUMERIC, Texts, free_shuffles, scan, signed, written
+from trendlens.llm.texts import ALPHANUMERIC, Texts, scan, signed, written
 
 #: Least logarithm of the share in the corpus over that in the trusted texts.
 LEAST_EXCESS = 1.5
@@ -52,7 +52,6 @@ def find_avoided(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
     corpus = scan(docs.select("text"), "word long, n long", count).groupBy("word").agg(F.sum("n").alias("n"))
     counts = written(corpus.join(trusted.withColumnRenamed("n", "trusted"), "word", "left").select("word", "n", F.coalesce("trusted", F.lit(0)).alias("trusted")), "word-counts")
-    free_shuffles(docs.sparkSession)
     total = counts.agg(F.sum("n").alias("n"), F.sum("trusted").alias("trusted")).first()
     share = lambda name: (F.col(name) + 1) / F.lit(total[name] or 1)
     excess = F.when(F.lit(bool(total["trusted"])), F.log(share("n") / share("trusted")))

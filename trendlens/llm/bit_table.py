@@ -12,6 +12,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlens.llm.texts import shuffles_deleted
+
 #: 2 ** 27 bits are 16 MB.
 BITS = 27
 
@@ -20,7 +22,8 @@ def bit_table(hashes: DataFrame, column: str) -> Broadcast:
     """The broadcast table of a column of longs; Spark joins the bits, so at most ``2 ** BITS`` reach the driver."""
     bits = BITS
     bit = F.expr(f"shiftleft(1L, CAST(shiftrightunsigned({column}, {64 - bits}) & 63 AS INT))")
-    words = hashes.groupBy(F.shiftrightunsigned(column, 70 - bits).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    with shuffles_deleted(hashes.sparkSession):
+        words = hashes.groupBy(F.shiftrightunsigned(column, 70 - bits).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
     table = np.zeros(1 << (bits - 6), np.int64)
     table[words["word"].to_numpy()] = words["bits"].to_numpy()
     return hashes.sparkSession.sparkContext.broadcast(table.view(np.uint64))

@@ -16,7 +16,7 @@ from pyspark.sql.types import BinaryType, LongType, StructType
 
 from trendlens.llm.bit_table import among, bit_table
 from trendlens.llm.repeats import Segments, covered, repeated_spans, runs
-from trendlens.llm.texts import Texts, annotate, byte_spans, compressed, free_shuffles, scan, signed
+from trendlens.llm.texts import Texts, annotate, byte_spans, compressed, scan, signed
 
 WIDTH = 400
 ANCHOR = 300
@@ -48,7 +48,6 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     """Per ``text_id`` of ``docs``: spans of bytes whose strings of 400 start at other places too."""
     anchors = scan(docs, "anchor long", lambda texts, rows: [signed(_segments(texts).anchor)])
     repeated = bit_table(anchors.groupBy("anchor").count().where("count > 1"), "anchor")
-    free_shuffles(docs.sparkSession)
 
     def segments(texts: Texts) -> Segments:
         s = _segments(texts)

@@ -29,7 +29,7 @@ from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
 from trendlens.llm.avoided_words import documents_by_word, find_avoided, score_avoided
 from trendlens.llm.bit_table import among, bit_table
-from trendlens.llm.texts import Texts, Words, annotate, chunks, free_shuffles, scan, signed, stored, written
+from trendlens.llm.texts import Texts, Words, annotate, chunks, scan, signed, stored, written
 from trendlens.llm.word_pairs import PairModel, count_pairs, join_costs, pair_model, split_costs
 
 ORDER = 4
@@ -218,13 +218,11 @@ def judge_perplexity(docs: DataFrame, trusted: DataFrame, quantile: float = QUAN
     set_apart = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     # Grams and words are counted together, so that the trusted texts are moved only once.
     learned = written(count_grams_and_words(_texts_of(docs, trusted.where(~set_apart))), "counts")
-    free_shuffles(docs.sparkSession)
     model = model_of(learned.where("gram is not null").select("gram", "n"))
     pairs = pair_model(learned.where("before is not null").select("before", "word", "n"), _discounts)
     avoided = score_avoided(docs, find_avoided(docs, learned.where("word is not null and before is null").select("word", "n")))
     scored = perplexities(docs, model, pairs).join(avoided, "text_id", "left")
     scored = written(scored.drop("text_id").fillna(0.0, ["avoided"]), "scores")
-    free_shuffles(docs.sparkSession)
     unseen = trusted.where(set_apart)
     typical = scored.join(unseen, "doc_id", "left_semi").agg(F.sum("logs") / F.sum("n_chars")).first()[0]
     typical = model.typical if typical is None else typical

@@ -8,7 +8,7 @@ at the ends of repeated passages, are single windows compared, and there one doc
 have the same segment. A bit table tells these segments; in a large corpus, where it would let too many others
 pass, a join tells them instead and the texts carry their places.
 
-Hashes have 64 bits. All counting is exact and covers all texts; groups of copies shrink to one row a task
+Hashes have 64 bits, and what is cut must agree in two of them, that of the anchor and that of all symbols. All counting is exact and covers all texts; groups of copies shrink to one row a task
 before the shuffle.
 """
 
@@ -24,8 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.llm.bit_table import among, bit_table, fill
-from trendlens.llm.texts import Spans, Texts, free_shuffles, mixed, scan, signed, written
-from trendlens.session import work_dir
+from trendlens.llm.texts import Spans, Texts, mixed, scan, signed, written
 
 #: Fullest bit table that still tells segments whose windows are compared one by one.
 MOST_FILLED = 1 / 64
@@ -64,17 +63,16 @@ def repeated_spans(docs: DataFrame, segments: Callable[[Texts], Segments], width
 
     The texts are read anew for each step, which costs less than to store what a step finds in them.
     """
-    work_dir(docs.sparkSession)
     owners = lambda rows: [rows.column(x).to_numpy(zero_copy_only=False) for x in ("text_id", "doc_id")]
 
     def list_segments(texts: Texts, rows: pa.RecordBatch) -> list[np.ndarray]:
         s = segments(texts)
         return [owners(rows)[1][s.text], signed(s.anchor), signed(s.symbols.hashes(s.first, s.last + width))]
 
-    kinds = scan(docs, "doc_id long, anchor long, whole long", list_segments).groupBy("anchor", "whole").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc")).checkpoint()
+    found = scan(docs, "doc_id long, anchor long, whole long", list_segments)
+    kinds = written(found.groupBy("anchor", "whole").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc")), "segments")
     # Segments that others with the same anchor may share in part; one document stands for each kind.
     groups = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("n").alias("fewest"), F.min("doc").alias("least"), F.max("doc").alias("most"))
-    free_shuffles(docs.sparkSession)
     unsettled = groups.where((F.col("kinds") > 1) & (F.expr("least < most") if earlier_only else F.expr("fewest = 1"))).select("anchor")
     in_question = _hashed(kinds.join(unsettled, "anchor").select("whole", "doc"))
     partial = bit_table(in_question, "both")
@@ -88,7 +86,6 @@ def repeated_spans(docs: DataFrame, segments: Callable[[Texts], Segments], width
     if fill(partial.value) > MOST_FILLED:
         places = scan(docs, "text_id long, both long, place long", list_places).join(in_question, "both", "left_semi")
         docs = written(docs.join(places.groupBy("text_id").agg(F.collect_set("place").alias("places")), "text_id", "left"), "marked-texts")
-        free_shuffles(docs.sparkSession)
 
     def windows(s: Segments, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of the segments in question: their numbers, and the start and hash of each window."""
@@ -103,12 +100,12 @@ def repeated_spans(docs: DataFrame, segments: Callable[[Texts], Segments], width
     def list_windows(texts: Texts, rows: pa.RecordBatch) -> list[np.ndarray]:
         s, documents = segments(texts), owners(rows)[1]
         owner, _, hashes = windows(s, rows)
-        return [documents[s.text[owner]] * earlier_only, signed(hashes)]
+        return [documents[s.text[owner]] * earlier_only, signed(s.anchor[owner]), signed(hashes)]
 
-    single = scan(docs, "doc_id long, whole long", list_windows).groupBy("whole").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc"))
-    shared = kinds.select("whole", "n", "doc").union(single).where("n > 1").groupBy("whole").agg(F.min("doc").alias("doc")).checkpoint()
+    windows_found = scan(docs, "doc_id long, anchor long, whole long", list_windows)
+    single = windows_found.groupBy("anchor", "whole").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc"))
+    shared = written(kinds.unionByName(single).where("n > 1").groupBy("anchor", "whole").agg(F.min("doc").alias("doc")), "shared")
     known = bit_table(shared, "whole")
-    free_shuffles(docs.sparkSession)
 
     def list_spans(texts: Texts, rows: pa.RecordBatch) -> list[np.ndarray]:
         s, (ids, documents) = segments(texts), owners(rows)
@@ -117,9 +114,9 @@ def repeated_spans(docs: DataFrame, segments: Callable[[Texts], Segments], width
         hashes = np.append(s.symbols.hashes(s.first, s.last + width), hashes)
         found = among(known.value, hashes)
         owner, begins = owner[found], s.origin[owner[found]]
-        return [ids[s.text[owner]], documents[s.text[owner]] * earlier_only, ((first[found] - begins) << 32) + last[found] + width - begins, signed(hashes[found])]
+        return [ids[s.text[owner]], documents[s.text[owner]] * earlier_only, ((first[found] - begins) << 32) + last[found] + width - begins, signed(s.anchor[owner]), signed(hashes[found])]
 
-    spans = scan(docs, "text_id long, doc_id long, span long, whole long", list_spans).join(shared, "whole")
+    spans = scan(docs, "text_id long, doc_id long, span long, anchor long, whole long", list_spans).join(shared, ["anchor", "whole"])
     if earlier_only:
         spans = spans.where("doc_id > doc")
     return spans.groupBy("text_id").agg(F.collect_list("span").alias("spans"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import gc
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 
@@ -23,6 +24,9 @@ from trendlens.session import new_work_path
 #: Bytes of text that are turned into arrays at once; a longer document is taken alone.
 CHUNK_BYTES = 1 << 18
 
+#: Session setting that deletes the shuffle files of a query at its end.
+DELETE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _ODD = 0x9E3779B97F4A7C15
 _SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
@@ -223,18 +227,33 @@ def stored(column: pa.Array) -> Iterator[Texts]:
 
 
 def free_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished steps; it does so when the driver's JVM collects garbage."""
+    """Let Spark delete the shuffle files of finished steps; it does so when the driver's JVM collects garbage.
+
+    Queries made under :func:`shuffles_deleted` need no such call.
+    """
     gc.collect()
     spark.sparkContext._jvm.System.gc()
 
 
+@contextmanager
+def shuffles_deleted(spark: SparkSession) -> Iterator[None]:
+    """Queries made and run in here delete their shuffle files as soon as they end, so each should run only once."""
+    before = spark.conf.get(DELETE_SHUFFLES, "false")
+    spark.conf.set(DELETE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(DELETE_SHUFFLES, before)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` as a table in the shared work folder, which cuts its lineage.
 
     Unlike a checkpoint it is compressed, and Spark knows its size when it plans joins, so it broadcasts small ones.
     """
     path = new_work_path(df.sparkSession, name)
-    df.write.parquet(path)
+    with shuffles_deleted(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.llm.bit_table import among, bit_table
-from trendlens.llm.texts import ALPHANUMERIC, Texts, Words, free_shuffles, signed, totals, written
+from trendlens.llm.texts import ALPHANUMERIC, Texts, Words, signed, totals, written
 
 #: Most words and pairs in the broadcast table.
 FREQUENT = 1 << 20
@@ -79,7 +79,6 @@ def pair_model(pairs: DataFrame, discounts: Callable[[DataFrame], list[float]])
         F.col("word").alias("gram"), F.log("p").cast("float").alias("value"), F.coalesce(F.log("left"), F.lit(0.0)).cast("float").alias("backoff"), F.col("seen").alias("n")
     )
     weights = written(of_words.unionByName(of_pairs), "weights")
-    free_shuffles(pairs.sparkSession)
     new_word = math.log(all_words["off"] / all_words["n"]) if all_words["n"] else 0.0
     return PairModel(weights.drop("n"), bit_table(weights, "gram"), pairs.sparkSession.sparkContext.broadcast(_frequent(weights)), new_word)
 
