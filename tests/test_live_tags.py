@@ -110,3 +110,25 @@ def test_fading_trends(spark, scratch, feed):
     found = live_tags.fading_ranking(f"{scratch}/out").read(spark).orderBy("rank").collect()
     assert [(r["rank"], r.tag, r.n) for r in found] == [(i + 1, tag, n[tag]) for i, (_, tag) in enumerate(want)]
     assert [r.score for r in found] == pytest.approx([-x for x, _ in want], abs=2e-6)
+
+
+def test_repeats_are_found_across_batches(spark):
+    """A resent message counts again only more than a day after it last came, in this batch or before."""
+    rows = [("a", 0, 1), ("a", 24 * HOUR, 2), ("a", 48 * HOUR + 1, 3), ("b", 5, 4), ("b", 5, 5), ("c", 30 * HOUR, 6), ("d", 30 * HOUR, 7)]
+    posts = spark.createDataFrame(rows, "message string, at long, seq_no long")
+    seen = spark.createDataFrame([("c", 6 * HOUR), ("d", 6 * HOUR - 1)], "message string, last long")
+    found = live_tags.without_repeats(posts, seen)
+    assert {r.seq_no for r in found.where("repeated").collect()} == {2, 5, 6} and found.count() == len(rows)
+    assert "Pandas" not in found._jdf.queryExecution().toString()
+
+
+def test_burst_alerts_call_no_python_for_each_message(spark, scratch, feed, capsys):
+    def start(landing, paths):
+        query = live_tags.run_burst_alerts(spark, landing, paths, **options())
+        query.processAllAvailable()
+        query.explain()
+        return query
+
+    run(spark, feed, scratch, start)
+    plan = capsys.readouterr().out
+    assert "Scan" in plan and "Pandas" not in plan

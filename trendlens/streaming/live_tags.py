@@ -25,8 +25,8 @@ from trendlens.sources.updates import UpdateTable
 from trendlens.streaming.jobs import TREND_INTERVAL, StreamPaths, _start, accepted_feed_posts, publish
 
 HOUR = 3_600_000_000
-#: How far behind the newest message another may arrive in the feed's own order.
-DISORDER = "1 hour"
+#: How far behind the newest message of earlier batches another may arrive and still count, in microseconds.
+DISORDER = HOUR
 
 
 def english_posts(feed: DataFrame, channel: str, metrics_name: str) -> DataFrame:
@@ -43,29 +43,14 @@ def hashtags_in(text: Column) -> Column:
 # Bursts
 
 
-def drop_repeats(posts: DataFrame, hours: int = 24) -> DataFrame:
-    """Stream of posts without those whose message came before within ``hours``: ``at`` (microseconds) and ``tags``.
+def without_repeats(posts: DataFrame, seen: DataFrame, hours: int = 24) -> DataFrame:
+    """Tells which ``posts`` (``message``, ``at`` in microseconds, ``seq_no``) came before within ``hours``: ``repeated``.
 
-    The state holds a digest of each message and when it came last, and a timer releases it ``hours`` later.
+    ``seen`` holds when each message of earlier batches came last (``message``, ``last``); that column is added too.
     """
-    span = hours * HOUR
-
-    def first_ones(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(parts).sort_values(["at", "seq_no"], kind="stable")
-        at = rows["at"].to_numpy()
-        before = np.append(state.get[0] if state.exists else at[0] - span - 1, at[:-1])
-        last = int(max(before[0], at[-1]))
-        state.update((last,))
-        state.setTimeoutTimestamp((last + span) // 1000 + 1)
-        yield rows.loc[at - before > span, ["at", "tags"]]
-
-    keyed = posts.withWatermark("received_at", DISORDER).select(
-        F.md5("value").alias("message"), "received_at", F.unix_micros("received_at").alias("at"), "seq_no", hashtags_in(F.col("text")).alias("tags"))
-    return keyed.where(F.size("tags") > 0).groupBy("message").applyInPandasWithState(
-        first_ones, "at long, tags array<string>", "last long", "append", GroupStateTimeout.EventTimeTimeout)
+    order = Window.partitionBy("message").orderBy("at", "seq_no")
+    before = F.greatest(F.lag("at").over(order), "last")
+    return posts.join(seen, "message", "left").withColumn("repeated", F.coalesce(F.col("at") - before <= hours * HOUR, F.lit(False)))
 
 
 def _reached(hits: DataFrame, rising: DataFrame) -> DataFrame:
@@ -81,13 +66,19 @@ def _reached(hits: DataFrame, rising: DataFrame) -> DataFrame:
     return moments.select("*", upto("reached", "at")).where("reached >= rest and reached - n < rest")
 
 
-def burst_handler(counts: UpdateTable, alerts: UpdateTable, least: int, factor: int) -> Callable[[DataFrame, int], None]:
+def burst_handler(seen: UpdateTable, counts: UpdateTable, alerts: UpdateTable, least: int, factor: int) -> Callable[[DataFrame, int], None]:
     """foreachBatch handler that counts hashtags by hour and stores the alerts that a batch raises."""
 
     def handle(posts: DataFrame, batch_id: int) -> None:
         spark = posts.sparkSession
-        hits = posts.select(F.explode("tags").alias("tag"), "at").withColumn("hour", F.floor(F.col("at") / HOUR)).persist()
+        known = seen.read(spark, batch_id)
+        newest = known.agg(F.max("last")).first()[0]
+        if newest is not None:
+            posts = posts.where(F.col("at") >= newest - DISORDER)
+        posts = without_repeats(posts, known).persist()
+        hits = posts.where(~F.col("repeated")).select(F.explode("tags").alias("tag"), "at").withColumn("hour", F.floor(F.col("at") / HOUR))
         try:
+            seen.write(posts.groupBy("message").agg(F.max(F.greatest("at", "last")).alias("last")), batch_id)
             new = hits.groupBy("tag", "hour").agg(F.lit(0).cast("long").alias("n"), F.count("*").alias("added"))
             first = hits.agg(F.min("hour")).first()[0]
             if first is None:
@@ -102,7 +93,7 @@ def burst_handler(counts: UpdateTable, alerts: UpdateTable, least: int, factor:
             alerts.write(raised.select("tag", F.timestamp_micros(F.col("hour") * HOUR).alias("hour_start"), F.timestamp_micros("at").alias("alert_at"), "past"), batch_id)
             counts.write(both.select("tag", "hour", (F.col("n") + F.col("added")).alias("n")), batch_id)
         finally:
-            hits.unpersist()
+            posts.unpersist()
 
     return handle
 
@@ -113,18 +104,23 @@ def burst_alerts(folder: str) -> UpdateTable:
 
 
 def run_burst_alerts(spark: SparkSession, feed_dir: str, paths: StreamPaths, *, least: int = 10, factor: int = 3,
-                     trigger: dict | None = None, max_files_per_trigger: int | None = None, state_partitions: int = 4) -> StreamingQuery:
+                     trigger: dict | None = None, max_files_per_trigger: int | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Alerts on hashtags that appear ``factor`` times as often in an hour as in an average one of the day before.
 
     The occurrence that brings a tag's count in a clock hour to ``least`` and to that rate raises the hour's one
     alert, in the micro-batch that it comes in. Messages repeated within 24 hours don't count. Counts by hour
-    leave the state once they are older than a day, and so does the memory of messages.
+    leave the state once they are older than a day, and so does the memory of messages: a digest of each and when
+    it came last. Both are tables that each batch joins as a whole.
     """
+    last_day = lambda rows: rows.join(rows.agg(F.max("last").alias("_newest")), F.col("last") >= F.col("_newest") - 25 * HOUR).drop("_newest")
+    seen = UpdateTable(f"{paths.output}/seen", "message string, last long", ["message"], retain=last_day)
     recent = lambda rows: rows.join(rows.agg(F.max("hour").alias("_newest")), F.col("hour") >= F.col("_newest") - 25).drop("_newest")
     counts = UpdateTable(f"{paths.output}/counts", "tag string, hour long, n long", ["tag", "hour"], retain=recent)
     feed = feed_src.read_feed_stream(spark, feed_dir, max_files_per_trigger)
-    posts = drop_repeats(english_posts(feed, "trends", "burst_feed"))
-    stream = posts.writeStream.outputMode("append").foreachBatch(burst_handler(counts, burst_alerts(paths.output), least, factor))
+    posts = english_posts(feed, "trends", "burst_feed").select(
+        F.md5("value").alias("message"), F.unix_micros("received_at").alias("at"), "seq_no", hashtags_in(F.col("text")).alias("tags"))
+    handler = burst_handler(seen, counts, burst_alerts(paths.output), least, factor)
+    stream = posts.where(F.size("tags") > 0).writeStream.outputMode("append").foreachBatch(handler)
     return _start(stream, spark, paths, trigger or {"processingTime": TREND_INTERVAL}, state_partitions)
 
 
