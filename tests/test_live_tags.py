@@ -122,13 +122,14 @@ def test_repeats_are_found_across_batches(spark):
     assert "Pandas" not in found._jdf.queryExecution().toString()
 
 
-def test_burst_alerts_call_no_python_for_each_message(spark, scratch, feed, capsys):
+@pytest.mark.parametrize("job", [live_tags.run_burst_alerts, lambda *a, **b: live_tags.run_trends_without_deleted(*a[:2], TAGS, a[2], **b)])
+def test_no_python_call_for_each_message(spark, scratch, feed, capsys, job):
     def start(landing, paths):
-        query = live_tags.run_burst_alerts(spark, landing, paths, **options())
+        query = job(spark, landing, paths, **options())
         query.processAllAvailable()
         query.explain()
         return query
 
-    run(spark, feed, scratch, start)
+    run(spark, feed[:300], scratch, start)
     plan = capsys.readouterr().out
     assert "Scan" in plan and "Pandas" not in plan

@@ -7,14 +7,11 @@ the results of the batches before it, so it changes nothing and no alert comes t
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from trendlens.functions.text import is_hashtag, text_tokens
 from trendlens.operators.filters import filter_languages
@@ -128,43 +125,39 @@ def run_burst_alerts(spark: SparkSession, feed_dir: str, paths: StreamPaths, *,
 # Deleted posts
 
 
-def _count_once(tags: list[str]) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
-    """Changes to the tag totals by all messages about one post: its first version, and its deletion."""
+def count_once(messages: DataFrame, tags: list[str]) -> DataFrame:
+    """Changes to the tag totals (``tag``, ``n``) by all messages about each post: its first version, and its deletion.
 
-    def changes(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(parts).sort_values(["at", "seq_no"], kind="stable")
-        counted, deleted = state.get if state.exists else (None, False)
-        versions = rows.loc[~rows["deleted"], "counts"]
-        known, gone = counted is not None, deleted or bool(rows["deleted"].any())
-        if not known and len(versions):
-            counted = [int(x) for x in versions.iloc[0]]
-        state.update((counted, gone))
-        was = counted if known and not deleted else [0] * len(tags)
-        now = counted if counted is not None and not gone else [0] * len(tags)
-        changed = [(tag, b - a) for tag, a, b in zip(tags, was, now, strict=True) if a != b]
-        if changed:
-            yield pd.DataFrame(changed, columns=["tag", "n"])
-
-    return changes
+    ``messages`` has ``post_id``, ``at``, ``seq_no`` and ``counts`` by tag, null for a deletion. Spark gives all rows of a
+    micro-batch the same time, so a post's first version and first deletion tell whether they are new by theirs.
+    """
+    version = F.struct("batch", "at", "seq_no", "counts")
+    posts = messages.withColumn("batch", F.current_timestamp()).groupBy("post_id").agg(
+        F.max("batch").alias("now"), F.min(F.when(F.col("counts").isNotNull(), version)).alias("first"),
+        F.min(F.when(F.col("counts").isNull(), F.col("batch"))).alias("deleted"))
+    was = (F.col("first.batch") < F.col("now")) & (F.col("deleted").isNull() | (F.col("deleted") == F.col("now")))
+    sign = F.col("deleted").isNull().cast("long") - was.cast("long")
+    changed = F.array(*(F.struct(F.lit(tag).alias("tag"), (sign * F.col("first.counts")[i]).alias("n")) for i, tag in enumerate(tags)))
+    return posts.where(F.col("first").isNotNull() & (sign != 0)).select(F.inline(F.filter(changed, lambda x: x["n"] != 0)))
 
 
 def run_trends_without_deleted(spark: SparkSession, feed_dir: str, tags: list[str], paths: StreamPaths, *, k: int = 5,
-                               trigger: dict | None = None, max_files_per_trigger: int | None = None, state_partitions: int = 4,
+                               trigger: dict | None = None, max_files_per_trigger: int | None = None, state_partitions: int | None = None,
                                echo: Callable[[str], None] = print) -> StreamingQuery:
     """Live top ``k`` of the watched tags that counts each post once and none that its author deleted.
 
     Of messages with the same post id the first to arrive counts. A delete notice, from any channel, takes back
     what its post has added, or keeps it from counting later. Since a notice can come at any time, the state
     holds a row for each post for good. Posts without an id can't be deleted or repeated, so they pass it by.
+    The clock of the driver must not go back from one micro-batch to the next.
     """
     feed = feed_src.read_feed_stream(spark, feed_dir, max_files_per_trigger)
     tokens = text_tokens(F.col("text"))
     counts = F.array(*(F.size(tokens) - F.size(F.array_remove(tokens, tag)) for tag in tags))
     when = [F.unix_micros("received_at").alias("at"), "seq_no"]
-    posts = accepted_feed_posts(feed, "trends", tags, "undeleted_feed").select("post_id", *when, counts.alias("counts"), F.lit(False).alias("deleted"))
-    notices = feed_src.delete_notices(feed).select("post_id", *when, F.lit(None).cast("array<int>").alias("counts"), F.lit(True).alias("deleted"))
-    known = posts.where(F.col("post_id").isNotNull()).union(notices).groupBy("post_id").applyInPandasWithState(
-        _count_once(tags), "tag string, n long", "counts array<int>, deleted boolean", "append", GroupStateTimeout.NoTimeout)
+    posts = accepted_feed_posts(feed, "trends", tags, "undeleted_feed").select("post_id", *when, counts.alias("counts"))
+    notices = feed_src.delete_notices(feed).select("post_id", *when, F.lit(None).cast("array<int>").alias("counts"))
+    known = count_once(posts.where(F.col("post_id").isNotNull()).union(notices), tags)
     named = F.array(*(F.struct(F.lit(tag).alias("tag"), F.col("counts")[i].cast("long").alias("n")) for i, tag in enumerate(tags)))
     changes = known.union(posts.where(F.col("post_id").isNull()).select(F.inline(named)))
     totals, writer = UpdateTable(f"{paths.output}/totals", "tag string, n long", ["tag"]), SnapshotWriter(f"{paths.output}/top")
@@ -175,7 +168,7 @@ def run_trends_without_deleted(spark: SparkSession, feed_dir: str, tags: list[st
         top = top_k(totals.read(spark, batch_id + 1).where("n > 0"), k)
         publish(writer, top.select(F.col("tag").alias("key"), "n", F.col("rank").alias("ord")), batch_id, echo)
 
-    stream = changes.writeStream.outputMode("append").foreachBatch(handle)
+    stream = changes.writeStream.outputMode("update").foreachBatch(handle)
     return _start(stream, spark, paths, trigger or {"processingTime": TREND_INTERVAL}, state_partitions)
 
 
