@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trendlens.functions.text import WORD_EDGE_CHARS, is_hashtag, lines_of, text_tokens, tokens_of, utc_day
 from trendlens.operators.archive import latest_post_versions
 from trendlens.operators.components import connected_components
-from trendlens.operators.itemsets import count_sets
+from trendlens.operators.itemsets import count_given_sets, count_sets, places_of
 from trendlens.operators.levels import level_change
 from trendlens.operators.sessions import with_sessions
 from trendlens.operators.topics import has_any, topics_of
@@ -46,8 +46,10 @@ def suggest_topic_keywords(spark: SparkSession, tables_dir: str, least_lines: in
         return sets.where(enough & ((F.size("items") > 1) | ~own))
 
     found = count_sets(tagged, "topic", frequent).withColumnRenamed("n", "topic_lines").checkpoint()
-    sets = found.select("items").distinct().checkpoint()
-    every = count_sets(lines.select(F.lit("all").alias("scope"), "items"), "scope", lambda x: x.join(sets, "items", "left_semi"))
+    names, places = places_of(found.select(F.lit("all").alias("scope"), "items").distinct(), "scope")
+    english = lines.select(F.lit("all").alias("scope"), "items")
+    of_size = lambda k: count_given_sets(english, "scope", names, {g: x[k] for g, x in places.items()})
+    every = of_size(1).union(of_size(2)).union(of_size(3))
     lift = (F.col("topic_lines") / size[F.col("topic")]) / (F.col("all_lines") / F.lit(lines.count()))
     both = found.join(every.select("items", F.col("n").alias("all_lines")), "items").withColumn("lift", lift).where(F.col("lift") >= least_lift)
     return both.select("topic", F.array_join("items", " ").alias("words"), "topic_lines", "all_lines", "lift")
