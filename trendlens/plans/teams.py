@@ -17,7 +17,7 @@ from trendlens.functions.text import LINE_BREAK, lines_of, utc_day
 from trendlens.operators import polarity as P
 from trendlens.operators.lines import split_post_lines, tokenize_lines
 from trendlens.operators import topics as topic_ops
-from trendlens.operators.topics import keyword_hits, lines_with_topic, topics_of
+from trendlens.operators.topics import keyword_hits, lines_with_topic
 from trendlens.plans import common
 from trendlens.plans.sql_fragments import ENGLISH, NUMBERED_POSTS, post_lines_cte, spark_lower
 from trendlens.session import work_dir
@@ -41,7 +41,7 @@ def label_topic_lines(posts: DataFrame, tables_dir: str, extra: list[str], thres
     """The same for any table of posts."""
     spark = posts.sparkSession
     lines = split_post_lines(posts, ["post_id", "ingested_at", *extra])
-    tagged = lines.withColumn("topics", topics_of(F.lower("line"), common.topics(spark, tables_dir))).where(F.size("topics") > 0)
+    tagged = topic_ops.topic_lines(lines, common.topics(spark, tables_dir))
     scored = score_lines(tagged, common.lexicon(spark, tables_dir), common.rules(spark, tables_dir))
     labelled = P.label_polarity(scored, threshold)
     return labelled.withColumn("topic", F.explode("topics"))
@@ -74,7 +74,7 @@ def post_level_topic_sentiment(spark: SparkSession, tables_dir: str) -> DataFram
     topics = common.topics(spark, tables_dir)
     src = common.posts(spark, tables_dir, ["post_id", "text"])
     units = src.select("post_id", F.regexp_replace("text", LINE_BREAK, " ").alias("line"))
-    tagged = units.withColumn("topics", topics_of(F.lower("line"), topics)).where(F.size("topics") > 0)
+    tagged = topic_ops.topic_lines(units, topics)
     scored = score_lines(tagged, common.lexicon(spark, tables_dir), common.rules(spark, tables_dir))
     lab = P.label_polarity(scored).withColumn("topic", F.explode("topics"))
     return P.topic_report(P.polarity_counts(lab), common.reported(topics))
@@ -94,7 +94,7 @@ def union_topic_branches(spark: SparkSession, tables_dir: str) -> DataFrame:
     topics = common.topics(spark, tables_dir)
     src = common.posts(spark, tables_dir, ["post_id", "ingested_at", "text"])
     lines = split_post_lines(src)
-    tagged = lines.withColumn("topics", topics_of(F.lower("line"), topics)).where(F.size("topics") > 0)
+    tagged = topic_ops.topic_lines(lines, topics)
     scored = P.label_polarity(score_lines(tagged, common.lexicon(spark, tables_dir),
                                           common.rules(spark, tables_dir), keep_line=True))
     work_dir(spark)
@@ -142,7 +142,7 @@ def topic_opinion_words(spark: SparkSession, tables_dir: str, k: int = 5) -> Dat
     topics = common.topics(spark, tables_dir)
     src = common.posts(spark, tables_dir, ["text"])
     lines = src.select(F.explode(lines_of(F.col("text"))).alias("line"))
-    tagged = lines.withColumn("topics", topics_of(F.lower("line"), topics)).where(F.size("topics") > 0)
+    tagged = topic_ops.topic_lines(lines, topics)
     values = lexicon_values(tagged, common.lexicon(spark, tables_dir), common.rules(spark, tables_dir), "line", ["topics"])
     words = values.where(F.col("_entry").isNotNull()).select(F.explode("topics").alias("topic"), F.col("_entry").alias("token"), "_vf")
     impacts = words.groupBy("topic", "token").agg(F.count(F.lit(1)).alias("n"), F.round(F.sum("_vf"), 6).alias("impact"))
