@@ -24,8 +24,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Passages of 400 bytes or more that occur more than once are cut out, and ``n_chars``, if there, counts the rest."""
-    left = byte_repeats.drop_repeats(docs)
+    """Repeated passages are cut out, and ``n_chars``, if there, counts the rest.
+
+    Strings of 400 bytes that occur more than once go everywhere, and shorter passages of 50 words or more stay
+    only in the first document that has them.
+    """
+    left = byte_repeats.drop_repeats(docs, short_passages=True)
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else left
 
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import cut_repeats
 from tests.llm import plain
 from trendlens.llm import bit_table, byte_repeats, decontamination, languages, packing, perplexity, repeats, rule_ledger, shards, simhash, url_rules, word_pairs, word_repeats
 from trendlens.llm.texts import written
@@ -129,6 +130,15 @@ def test_cuts_inside_characters_cost_only_these(spark):
     assert {r.doc_id: r.text for r in byte_repeats.drop_repeats(table).collect()} == {1: "one  first", 2: "two  second", 3: "été"}
 
 
+def test_short_passages_stay_in_their_first_document(spark):
+    passage = prose("short", 55)
+    assert len(passage.encode()) < byte_repeats.WIDTH
+    rows = [(3, f"été\n{passage}\n\tlast  words\n"), (1, f"first {passage}"), (2, f" {passage}"), (4, f"{passage[:99]}\n end"), (5, None), (None, passage)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    left = {3: "été\nlast  words\n", 1: rows[1][1], 2: " ", 4: rows[3][1], 5: "", None: passage}
+    assert {r.doc_id: r.text for r in cut_repeats(spark, table, "").collect()} == left
+
+
 def test_packing_round_trip(docs, empty):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR names no vocabulary")
