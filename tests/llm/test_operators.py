@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import cut_repeats
 from tests.llm import plain
 from trendlens.llm import bit_table, byte_repeats, decontamination, languages, packing, perplexity, repeats, rule_ledger, shards, simhash, url_rules, word_pairs, word_repeats
-from trendlens.llm.texts import written
+from trendlens.llm.texts import discard, written
 from trendlens.operators.components import connected_components
 
 DOCS = "doc_id long, text string, lang string, source string, matches string"
@@ -250,6 +250,21 @@ def test_perplexity_knows_all_pairs_of_trusted_texts(spark, monkeypatch):
     assert min(x for i, x in found[0] if i >= 300) > max(x for i, x in found[0] if i < 300)
 
 
+def test_small_sets_have_small_bit_tables(spark):
+    table = bit_table.bit_table(spark.range(1000).select(F.xxhash64("id").alias("h")), "h").value
+    hashes = np.array([r.h for r in spark.range(2000).select(F.xxhash64("id").alias("h")).collect()], np.int64).view(np.uint64)
+    found = bit_table.among(table, hashes)
+    assert found[:1000].all() and found[1000:].mean() < 0.05 and table.nbytes <= 1 << 15
+
+
+def test_discarded_tables_leave_no_files(spark):
+    kept, gone = (written(spark.range(9), name) for name in ("kept", "gone"))
+    path = gone.inputFiles()[0].removeprefix("file://")
+    assert os.path.exists(path)
+    discard(gone)
+    assert not os.path.exists(os.path.dirname(path)) and kept.count() == 9
+
+
 def test_words_that_trusted_texts_avoid(spark):
     """The foul words are made up here and spelled like all others."""
     draw, common = random.Random(3), prose("common", 300).split()
