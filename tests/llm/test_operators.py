@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import cut_repeats
 from tests.llm import plain
 from trendlens.llm import bit_table, byte_repeats, decontamination, languages, packing, perplexity, repeats, rule_ledger, shards, simhash, url_rules, word_pairs, word_repeats
-from trendlens.llm.texts import discard, written
+from trendlens.llm.texts import bucketed, discard, written
 from trendlens.operators.components import connected_components
 
 DOCS = "doc_id long, text string, lang string, source string, matches string"
@@ -277,3 +277,19 @@ def test_words_that_trusted_texts_avoid(spark):
     assert len(verdicts) == len(rows)
     assert all((r.avoided > r.most_avoided) == (r.doc_id in foul_ids) for r in verdicts)
     assert not {r.doc_id for r in verdicts if r.kept} & {*foul_ids, 2000}
+
+
+def test_texts_meet_the_weights_in_slices_without_moving_them_again(spark):
+    """Only one slice of the texts is shuffled at a time, so disk use stays below the size of all their words."""
+    numbers = spark.range(1000).withColumnRenamed("id", "gram")
+    parts = list(word_pairs.in_slices(numbers, "gram"))
+    assert len(parts) > 1 and all(0 < x.count() < 500 for x in parts)
+    table = bucketed(parts, "numbers", "gram", 3)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = numbers.repartition(3, "gram").join(table, "gram", "left")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1 and sorted(x.gram for x in joined.collect()) == list(range(1000))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    discard(table)
